@@ -15,14 +15,21 @@ most one row per task.
 
 from __future__ import annotations
 
+import sys
+
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Functions of this module run inside Python workers on the executors; ship
+# them by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _UNITS_MS = {"ms": 1, "millisecond": 1, "second": 1000, "sec": 1000, "s": 1000, "minute": 60_000,
              "min": 60_000, "hour": 3_600_000, "h": 3_600_000, "day": 86_400_000}
 

@@ -54,40 +54,44 @@ def run_past_timeout(
     trigger_s: float = 1.0,
     limit_s: float = 1800,
 ) -> StreamingQuery:
-    """Process what is available, then keep running until ``timeout_s`` of
-    processing time has passed with no new data, so that keys silent that
+    """Process what is available, then keep running until a batch starts more
+    than ``timeout_s`` after the last batch with data, so that keys silent that
     long time out, and stop.
+
+    Such a query never reports itself idle (every trigger checks timers), so
+    progress is read from the query's recent batches instead.
     """
     query = writer.trigger(processingTime=f"{int(trigger_s * 1000)} milliseconds").start()
     started = time.time()
     try:
-        query.processAllAvailable()
-        idle_from = time.time()
-        deadline = idle_from + timeout_s + trigger_s
-        while time.time() - started < limit_s:
+        while True:
             err = query.exception()
             if err is not None:
                 raise err
-            if _batch_started_after(query, deadline):
+            if _idle_past(query.recentProgress, timeout_s):
                 break
+            if time.time() - started > limit_s:
+                raise TimeoutError("query did not pass its timeout in time")
             time.sleep(trigger_s / 4)
-        else:
-            raise TimeoutError("query did not pass its timeout in time")
     finally:
+        # Stopping can interrupt a batch being planned; that batch is not
+        # committed and reruns on restart, so its error is not the job's.
         query.stop()
-    err = query.exception()
-    if err is not None:
-        raise err
     return query
 
 
-def _batch_started_after(query: StreamingQuery, epoch_s: float) -> bool:
-    """Whether a batch triggered after ``epoch_s`` has completed."""
-    for progress in reversed(query.recentProgress):
-        stamp = progress.get("timestamp") if isinstance(progress, dict) else progress.timestamp
-        if stamp and _iso_to_epoch(stamp) > epoch_s:
-            return True
-    return False
+def _field(progress, name):
+    return progress[name] if isinstance(progress, dict) else getattr(progress, name)
+
+
+def _idle_past(progress: list, timeout_s: float) -> bool:
+    """Whether a completed batch started ``timeout_s`` after the last one with data."""
+    if not progress:
+        return False
+    stamps = [_iso_to_epoch(_field(p, "timestamp")) for p in progress]
+    with_data = [t for p, t in zip(progress, stamps) if int(_field(p, "numInputRows")) > 0]
+    last_data = max(with_data) if with_data else stamps[0]
+    return any(t > last_data + timeout_s for t in stamps)
 
 
 def _iso_to_epoch(stamp: str) -> float:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 import json
 import logging
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.streaming.tables import BatchTable, KeyedTable
 
+# Functions of this module run inside Python workers on the executors; ship
+# them by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 log = logging.getLogger(__name__)
 
 BatchFn = Callable[[DataFrame, int], None]
