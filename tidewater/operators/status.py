@@ -15,15 +15,15 @@ most one row per task.
 
 from __future__ import annotations
 
-import sys
-
+import math
 import re
+import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Functions of this module run inside Python workers on the executors; ship
@@ -44,22 +44,28 @@ def duration_ms(duration: str | int | float) -> int:
     return int(float(m.group(1)) * _UNITS_MS[m.group(2).lower()])
 
 
-def _nan_aware_sums(pdf: pd.DataFrame, key: str, count: str | None, value: str) -> pd.DataFrame:
-    """Group sums where any NaN makes the group's total NaN, as in plain addition."""
-    g = pdf.assign(_nan=pdf[value].isna()).groupby(key, dropna=False, sort=False)
+def _nan_aware_sums(pdf: pd.DataFrame, key: str, count: str | None, value: str, nan: str | None) -> pd.DataFrame:
+    """Group count and total, with a flag for totals that are NaN.
+
+    Arrow hands a NaN over as null, so a NaN total travels as the flag
+    ``nan`` with a zero total and is restored on the JVM side.
+    """
+    flags = pdf[value].isna() if nan is None else (pdf[nan] | pdf[value].isna())
+    g = pdf.assign(_nan=flags).groupby(key, dropna=False, sort=False)
     if count is None:
-        out = g.agg(n=(value, "size"), total=(value, "sum"), _nan=("_nan", "any"))
+        out = g.agg(n=(value, "size"), total=(value, "sum"), nan=("_nan", "any"))
     else:
-        out = g.agg(n=(count, "sum"), total=(value, "sum"), _nan=("_nan", "any"))
-    out.loc[out["_nan"], "total"] = np.nan
-    return out.drop(columns="_nan").reset_index()
+        out = g.agg(n=(count, "sum"), total=(value, "sum"), nan=("_nan", "any"))
+    out["nan"] = out["nan"] | out["total"].isna()
+    out.loc[out["nan"], "total"] = 0.0
+    return out.reset_index()
 
 
 def _pre_aggregate(key: str, value: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [_nan_aware_sums(pdf, key, None, value) for pdf in batches if len(pdf)]
+        parts = [_nan_aware_sums(pdf, key, None, value, None) for pdf in batches if len(pdf)]
         if parts:
-            yield _nan_aware_sums(pd.concat(parts, ignore_index=True), key, "n", "total")
+            yield _nan_aware_sums(pd.concat(parts, ignore_index=True), key, "n", "total", "nan")
 
     return run
 
@@ -67,29 +73,30 @@ def _pre_aggregate(key: str, value: str):
 def _fold(key: str, timeout: int | None):
     def run(group_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            n, total, _ = state.get
-            state.update((n, total, "OFF"))
-            yield _row(key, group_key[0], n, total, "OFF")
+            n, total, nan, _ = state.get
+            state.update((n, total, nan, "OFF"))
+            yield _row(key, group_key[0], n, total, nan, "OFF")
             return
-        n, total = 0, 0.0
+        n, total, nan = 0, 0.0, False
         for pdf in chunks:
             n += int(pdf["n"].sum())
-            total += float(pdf["total"].sum(skipna=False))
+            total += float(pdf["total"].sum())
+            nan = nan or bool(pdf["nan"].any())
         if state.exists:
-            n0, total0, _ = state.get
-            n, total = n0 + n, total + total0
-        state.update((n, total, "ON"))
+            n0, total0, nan0, _ = state.get
+            n, total, nan = n0 + n, total + total0, nan or bool(nan0)
+        if math.isnan(total):
+            nan, total = True, 0.0
+        state.update((n, total, nan, "ON"))
         if timeout is not None:
             state.setTimeoutDuration(timeout)
-        yield _row(key, group_key[0], n, total, "ON")
+        yield _row(key, group_key[0], n, total, nan, "ON")
 
     return run
 
 
-def _row(key: str, key_value, n: int, total: float, status: str) -> pd.DataFrame:
-    return pd.DataFrame(
-        {key: [key_value], "numOfReadings": [n], "total": [total], "avg": [total / n], "status": [status]}
-    )
+def _row(key: str, key_value, n: int, total: float, nan: bool, status: str) -> pd.DataFrame:
+    return pd.DataFrame({key: [key_value], "numOfReadings": [n], "total": [total], "nan": [nan], "status": [status]})
 
 
 def status_fold(
@@ -102,16 +109,25 @@ def status_fold(
 
     Returns a streaming DataFrame ``key, numOfReadings, total, avg, status``
     to be written in update mode. ``timeout`` is processing time; ``None``
-    disables the OFF transition.
+    disables the OFF transition. NaN and infinite readings carry into the
+    total and the mean, as in plain addition.
     """
     partial = readings.select(key, value).mapInPandas(
-        _pre_aggregate(key, value), f"{key} string, n bigint, total double"
+        _pre_aggregate(key, value), f"{key} string, n bigint, total double, nan boolean"
     )
     timeout_ms = None if timeout is None else duration_ms(timeout)
-    return partial.groupBy(key).applyInPandasWithState(
+    folded = partial.groupBy(key).applyInPandasWithState(
         _fold(key, timeout_ms),
-        f"{key} string, numOfReadings bigint, total double, avg double, status string",
-        "numOfReadings bigint, total double, status string",
+        f"{key} string, numOfReadings bigint, total double, nan boolean, status string",
+        "numOfReadings bigint, total double, nan boolean, status string",
         "update",
         GroupStateTimeout.NoTimeout if timeout_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
     )
+    total = F.when(F.col("nan"), F.lit(float("nan"))).otherwise(F.col("total"))
+    return folded.select(
+        key,
+        "numOfReadings",
+        total.alias("total"),
+        (total / F.col("numOfReadings")).alias("avg"),
+        "status",
+    )

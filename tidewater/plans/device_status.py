@@ -23,6 +23,7 @@ from tidewater.functions.records import decode_readings, encode_json
 from tidewater.operators.aggregates import running_stats, status_struct
 from tidewater.operators.status import duration_ms, status_fold
 from tidewater.plans.replay import Replay, utc
+from tidewater.plans.sql_text import READINGS_CTE
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import run_available, run_once, run_past_timeout, tee
@@ -37,6 +38,43 @@ TIMEOUT = "10 seconds"
 NOON = utc(2026, 3, 2, 12)
 EVENING = utc(2026, 3, 2, 18)
 
+# Reference SQL (DuckDB, tables as views): lifetime statistics per device.
+DEVICE_STATS_SQL = f"""WITH {READINGS_CTE}
+SELECT deviceId, count(*) AS numOfReadings, sum(kwh) AS total, sum(kwh) / count(*) AS avg
+FROM readings_decoded GROUP BY deviceId"""
+
+# Reference SQL: the last status per device after a pause between the records
+# before 18:00 and the rest; ON if the device reported after the pause.
+STATUS_AFTER_SILENCE_SQL = f"""WITH {READINGS_CTE}
+SELECT deviceId, count(*) AS numOfReadings, sum(kwh) AS total, sum(kwh) / count(*) AS avg,
+       CASE WHEN max(readingTime) >= TIMESTAMPTZ '2026-03-02 18:00:00+00' THEN 'ON' ELSE 'OFF' END AS status
+FROM readings_decoded GROUP BY deviceId"""
+
+# Reference SQL: every status row emitted across that pause.
+STATUS_CHANGELOG_SQL = f"""WITH {READINGS_CTE},
+early AS (SELECT deviceId, count(*) AS n, sum(kwh) AS t FROM readings_decoded
+          WHERE readingTime < TIMESTAMPTZ '2026-03-02 18:00:00+00' GROUP BY deviceId),
+lifetime AS (SELECT deviceId, count(*) AS n, sum(kwh) AS t,
+                    max(readingTime) >= TIMESTAMPTZ '2026-03-02 18:00:00+00' AS late
+             FROM readings_decoded GROUP BY deviceId)
+SELECT deviceId, n AS numOfReadings, t AS total, t / n AS avg, 'ON' AS status FROM early
+UNION ALL
+SELECT deviceId, n, t, t / n, 'ON' FROM lifetime WHERE late
+UNION ALL
+SELECT e.deviceId, e.n, e.t, e.t / e.n, 'OFF' FROM early e
+JOIN lifetime l ON l.deviceId IS NOT DISTINCT FROM e.deviceId WHERE NOT l.late"""
+
+# Reference SQL: the per-batch fold over two batches split at noon.
+STATE_FOLD_SQL = f"""WITH {READINGS_CTE},
+first AS (SELECT deviceId, count(*) AS n, sum(kwh) AS t FROM readings_decoded
+          WHERE readingTime < TIMESTAMPTZ '2026-03-02 12:00:00+00' GROUP BY deviceId),
+lifetime AS (SELECT deviceId, count(*) AS n, sum(kwh) AS t,
+                    max(readingTime) >= TIMESTAMPTZ '2026-03-02 12:00:00+00' AS later
+             FROM readings_decoded GROUP BY deviceId)
+SELECT CAST(0 AS BIGINT) AS batch_id, deviceId, n AS numOfReadings, t AS total, t / n AS avg, 'ON' AS status FROM first
+UNION ALL
+SELECT CAST(1 AS BIGINT), deviceId, n, t, t / n, 'ON' FROM lifetime WHERE later"""
+
 
 def readings(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """``deviceId, kwh`` rows of a meter topic, one per record."""
@@ -89,7 +127,7 @@ def device_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.current()
 
 
-def status_struct_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lifetime_status_struct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device's lifetime statistics as a key plus one nested ON status."""
     meter = read_table(spark, sf_dir, "meter_feed")
     return status_struct(running_stats(readings(meter)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.records import decode_orders
 from tidewater.operators.joins import join_static
 from tidewater.plans.replay import Replay
+from tidewater.plans.sql_text import ORDERS_CTE, distinct_records_sql
 from tidewater.sources.tables import read_csv, read_table, write_csv
 from tidewater.sources.topics import distinct_records, dump_topic
 from tidewater.streaming.runner import await_all, run_available, start_all, tee
@@ -31,6 +32,18 @@ from tidewater.workspace import run_folder
 JOINED_SCHEMA = "companyName string, numberOfShares int, orderType string"
 ORDER_SCHEMA = "stockName string, numberOfShares int, orderType string, stockInputTime timestamp"
 
+# Reference SQL (DuckDB, tables as views): orders joined with the company sheet.
+ORDERS_ON_SHEET_SQL = f"""WITH {ORDERS_CTE}
+SELECT c.companyName, o.numberOfShares, o.orderType
+FROM orders_decoded o JOIN company_sheet c ON o.stockName = c.companyName"""
+# Reference SQL: the company list as read back from its CSV file.
+COMPANY_LIST_SQL = "SELECT companyName FROM company_sheet WHERE companyName IS NOT NULL"
+# Reference SQL: rows received by the tap and by the join.
+TAP_AND_JOIN_COUNTS_SQL = f"""WITH {ORDERS_CTE}
+SELECT 'tap' AS sink, CAST(count(*) AS BIGINT) AS n FROM {distinct_records_sql('order_feed')}
+UNION ALL
+SELECT 'join', CAST(count(*) AS BIGINT) FROM orders_decoded o JOIN company_sheet c ON o.stockName = c.companyName"""
+
 
 def orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """``stockName, numberOfShares, orderType, stockInputTime`` per order record."""
