@@ -13,7 +13,9 @@ from tidewater.functions.records import (
     encode_number,
     event_time,
     flatten_struct,
+    json_object_candidates,
     parse_json_object,
+    single_object,
     parse_reading,
     within_interval,
 )
@@ -31,7 +33,9 @@ __all__ = [
     "encode_number",
     "event_time",
     "flatten_struct",
+    "json_object_candidates",
     "parse_json_object",
+    "single_object",
     "parse_reading",
     "within_interval",
 ]

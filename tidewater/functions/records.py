@@ -46,6 +46,25 @@ def event_time(records: DataFrame, name: str, *keep: str | Column) -> DataFrame:
     return records.select(*keep, F.col("timestamp").alias(name))
 
 
+def json_object_candidates(text: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:
+    """Text parsed as the only element of a JSON array of ``schema`` structs.
+
+    Wrapping the text in brackets makes the parser reject trailing content
+    (a second object, stray text) that it would otherwise ignore. Select this
+    once, then ``single_object`` of it, so each payload is parsed once.
+    """
+    schema_ddl = schema if isinstance(schema, str) else schema.simpleString()
+    return F.from_json(
+        F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{_ddl_to_struct_body(schema_ddl)}>>"
+    )
+
+
+def single_object(candidates: str | Column) -> Column:
+    """The parsed struct when the text held exactly one JSON object, else null."""
+    c = _col(candidates)
+    return F.when(F.size(c) == 1, c.getItem(0))
+
+
 def parse_json_object(text: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:
     """Parse text holding exactly one JSON object against a fixed schema.
 
@@ -55,15 +74,8 @@ def parse_json_object(text: str | Column, schema: str | StructType = ORDER_SCHEM
     complete object (malformed or truncated text, two objects, trailing
     text, an array, a bare literal, the empty string or null) yields a null
     struct, which flattens to all-null fields with the row kept.
-
-    The text is parsed as the only element of a JSON array, which makes the
-    parser reject trailing content it would otherwise ignore.
     """
-    schema_ddl = schema if isinstance(schema, str) else schema.simpleString()
-    as_array = F.from_json(
-        F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{_ddl_to_struct_body(schema_ddl)}>>"
-    )
-    return F.when(F.size(as_array) == 1, as_array.getItem(0))
+    return single_object(json_object_candidates(text, schema))
 
 
 def _ddl_to_struct_body(ddl: str) -> str:
@@ -82,13 +94,16 @@ def flatten_struct(df: DataFrame, struct_col: str, *keep: str | Column) -> DataF
     return df.select(f"{struct_col}.*", *keep)
 
 
-def decode_orders(records: DataFrame, time_name: str | None = "stockInputTime") -> DataFrame:
-    """Order records to ``stockName, numberOfShares, orderType[, time]`` rows."""
-    parsed = records.select(
-        parse_json_object(decode_text("value")).alias("order"),
-        *([F.col("timestamp").alias(time_name)] if time_name else []),
-    )
-    return flatten_struct(parsed, "order", *([time_name] if time_name else []))
+def decode_orders(records: DataFrame, time_name: str | None = "stockInputTime", *keep: str) -> DataFrame:
+    """Order records to ``[keep...,] stockName, numberOfShares, orderType[, time]`` rows.
+
+    The payload is parsed once per row, in its own projection.
+    """
+    times = [F.col("timestamp").alias(time_name)] if time_name else []
+    tail = [time_name] if time_name else []
+    parsed = records.select(*keep, json_object_candidates(decode_text("value")).alias("_orders"), *times)
+    one = parsed.select(*keep, single_object("_orders").alias("_order"), *tail)
+    return one.select(*keep, "_order.*", *tail)
 
 
 def parse_reading(text: str | Column, default: float = 0.0) -> Column:

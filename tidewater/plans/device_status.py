@@ -116,8 +116,7 @@ def device_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "device_stats")
     table = KeyedTable(spark, f"{run}/stats", STATS_SCHEMA, keys=("deviceId",))
-    replay = Replay(spark, sf_dir, "meter_feed", run)
-    replay.feed(replay.dump)
+    replay = Replay(spark, sf_dir, "meter_feed", run, copy=False)
     run_available(
         running_stats(readings(replay.stream()))
         .writeStream.outputMode("update")
@@ -150,8 +149,7 @@ def device_power_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     device; the stream then runs on past the timeout, so every device ends OFF."""
     run = run_folder(spark, "device_power_status")
     table = status_table(spark, f"{run}/status")
-    replay = Replay(spark, sf_dir, "meter_feed", run)
-    replay.feed(replay.dump)
+    replay = Replay(spark, sf_dir, "meter_feed", run, copy=False)
     run_past_timeout(
         status_writer(replay.stream(fail_on_data_loss=False), tee(upsert_into(table), print_written(table, truncate=False)),
                       f"{run}/checkpoint"),
@@ -232,8 +230,7 @@ def device_status_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     per device gives its status."""
     run = run_folder(spark, "device_status_publish")
     topic = FileTopic(spark, f"{run}/topics/status", name="status", partitions=4)
-    replay = Replay(spark, sf_dir, "meter_feed", run)
-    replay.feed(replay.dump)
+    replay = Replay(spark, sf_dir, "meter_feed", run, copy=False)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         messages = df.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.records import decode_text, parse_json_object, parse_reading
+from tidewater.functions.records import decode_orders, decode_text, parse_reading
 from tidewater.plans.replay import Replay, utc
 from tidewater.plans.sql_text import LISTINGS_CTE, ORDERS_CTE, READINGS_CTE, distinct_records_sql
 from tidewater.sources.topics import distinct_records
@@ -46,9 +46,7 @@ LISTING_TABLE_SQL = (
 
 
 def order_rows(records: DataFrame) -> DataFrame:
-    return records.select(
-        "partition", "offset", parse_json_object(decode_text("value")).alias("o"), F.col("timestamp").alias("stockInputTime")
-    ).select("partition", "offset", "o.*", "stockInputTime")
+    return decode_orders(records, "stockInputTime", "partition", "offset")
 
 
 def reading_rows(records: DataFrame) -> DataFrame:
@@ -70,8 +68,7 @@ def listing_rows(records: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, sf_dir: str, table: str, label: str, rows, schema: str) -> DataFrame:
     """Stream a topic dump into a typed table and return the table's rows."""
     run = run_folder(spark, label)
-    replay = Replay(spark, sf_dir, table, run)
-    replay.feed(replay.dump)
+    replay = Replay(spark, sf_dir, table, run, copy=False)
     out = BatchTable(spark, f"{run}/table", schema)
     run_available(
         rows(distinct_records(replay.stream()))

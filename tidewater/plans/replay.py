@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.sources.tables import read_table
-from tidewater.sources.topics import ENVELOPE_COLUMNS, FileTopic
+from tidewater.sources.topics import ENVELOPE_COLUMNS, FileTopic, dump_topic
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
@@ -24,12 +24,21 @@ def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second:
 
 
 class Replay:
-    """Feed ``<folder>/<table>.parquet`` into a new file topic under ``run_dir``."""
+    """Feed ``<folder>/<table>.parquet`` into a new file topic under ``run_dir``.
 
-    def __init__(self, spark: SparkSession, folder: str, table: str, run_dir: str, name: str | None = None):
+    With ``copy=False`` the dump itself is the topic: one run reads it in
+    place, with no copy, and nothing can be fed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, run_dir: str, name: str | None = None,
+                 copy: bool = True):
         self.spark = spark
+        self.copy = copy
         self.dump = read_table(spark, folder, table)
-        self.topic = FileTopic(spark, f"{run_dir}/topics/{table}", name=name or table)
+        if copy:
+            self.topic = FileTopic(spark, f"{run_dir}/topics/{table}", name=name or table)
+        else:
+            self.topic = dump_topic(spark, folder, table)
 
     def all(self) -> list[DataFrame]:
         return [self.dump]
@@ -58,6 +67,8 @@ class Replay:
 
     def feed(self, part: DataFrame) -> None:
         """Append one part to the topic."""
+        if not self.copy:
+            raise ValueError("a replay that reads the dump in place cannot be fed")
         self.topic.append_records(part)
 
     def stream(self, **options) -> DataFrame:

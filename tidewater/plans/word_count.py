@@ -78,15 +78,14 @@ def run_word_count(
     return table
 
 
-def _scenario(spark: SparkSession, sf_dir: str, label: str, table: str = "word_feed"):
+def _scenario(spark: SparkSession, sf_dir: str, label: str, table: str = "word_feed", copy: bool = True):
     run = run_folder(spark, label)
-    return run, Replay(spark, sf_dir, table, run)
+    return run, Replay(spark, sf_dir, table, run, copy=copy)
 
 
 def word_running_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lifetime count per exact word of the whole word topic, as held by the keyed table."""
-    run, replay = _scenario(spark, sf_dir, "word_running_count")
-    replay.feed(replay.dump)
+    run, replay = _scenario(spark, sf_dir, "word_running_count", copy=False)
     table = run_word_count(spark, replay.topic, f"{run}/wordcount/counts", f"{run}/checkpoint",
                            namespace=f"wc_{run[-12:]}")
     return table.current()
@@ -247,8 +246,7 @@ def topic_stream_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def company_order_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lifetime count of order records per exact company name, in a keyed table."""
-    run, replay = _scenario(spark, sf_dir, "company_order_count", table="order_feed")
-    replay.feed(replay.dump)
+    run, replay = _scenario(spark, sf_dir, "company_order_count", table="order_feed", copy=False)
     table = KeyedTable(spark, f"{run}/counts", "stockName string, count bigint", keys=("stockName",))
     orders = decode_orders(distinct_records(replay.stream()), time_name=None)
     run_available(
