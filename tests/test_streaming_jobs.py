@@ -112,3 +112,25 @@ def test_outer_join_emits_unmatched_once_watermark_passes(spark):
     )
     got = _pairs_of(spark, [step1, ([("o7", "Y", 300)], [("Z", 300)])], delay="10 seconds", how="left_outer")
     assert got == {("o2", 100), ("o3", 100), ("o3", 120), ("o4", 120), ("o1", None), ("o6", None), ("o5", None)}
+
+
+def test_keyed_table_compaction_keeps_current_rows(spark):
+    words = ScriptedTopic(spark, "test-compact")
+    table = KeyedTable(spark, f"{words.run}/counts", word_count.COUNT_SCHEMA, keys=("word",))
+    ckpt = f"{words.run}/checkpoint"
+
+    def step():
+        run_available(word_count.word_count_writer(words.stream(), table, ckpt))
+
+    words.add([(None, "a", 1), (None, "b", 2)])
+    step()
+    words.add([(None, "a", 3), (None, None, 4)])
+    step()
+    before = as_multiset(table.current().collect())
+    assert table.compact() == 1
+    assert as_multiset(table.current().collect()) == before
+    words.add([(None, "b", 5), (None, "c", 6)])
+    step()
+    assert as_multiset(table.current().collect()) == as_multiset([("a", 2), ("b", 2), (None, 1), ("c", 1)])
+    plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "PartitionFilters" in plan

@@ -9,7 +9,6 @@ situations a job meets in production. The records are copied unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +39,6 @@ class Replay:
         else:
             self.topic = dump_topic(spark, folder, table)
 
-    def all(self) -> list[DataFrame]:
-        return [self.dump]
-
     def by_time(self, *bounds: datetime) -> list[DataFrame]:
         """Parts ``[-inf, b1), [b1, b2), ..., [bn, +inf)`` by record time."""
         parts, lower = [], None
@@ -73,10 +69,3 @@ class Replay:
 
     def stream(self, **options) -> DataFrame:
         return self.topic.read_stream(**options)
-
-
-def in_parts(replay: Replay, parts: list[DataFrame]) -> Iterator[int]:
-    """Feed the parts one by one, yielding the part number after each is fed."""
-    for i, part in enumerate(parts):
-        replay.feed(part)
-        yield i

@@ -163,8 +163,7 @@ def order_tap_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def console_tap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print the static table and schema, then each batch of the order stream
-    (20 rows at most, untruncated cells only where asked); returns the rows
-    each batch received."""
+    (20 rows at most, cells truncated); returns the rows each batch received."""
     run = run_folder(spark, "console_tap")
     topic = dump_topic(spark, sf_dir, "order_feed")
     companies = read_table(spark, sf_dir, "company_sheet")
@@ -176,9 +175,11 @@ def console_tap(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count_batch(df: DataFrame, batch_id: int) -> None:
         counts.write_batch(df.agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    query = run_available(
-        stream.writeStream.foreachBatch(count_batch).option("checkpointLocation", f"{run}/counts")
+    def show_batch(df: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        df.show(20, truncate=True)
+
+    run_available(
+        stream.writeStream.foreachBatch(tee(count_batch, show_batch)).option("checkpointLocation", f"{run}/checkpoint")
     )
-    run_available(console(stream, truncate=True).option("checkpointLocation", f"{run}/console"))
-    del query
     return counts.read().select("batch_id", "n")

@@ -23,7 +23,7 @@ from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import run_available, tee
 from tidewater.streaming.sinks import JsonLinesRowWriter, print_written, upsert_into
 from tidewater.streaming.tables import KeyedTable
-from tidewater.workspace import run_folder
+from tidewater.workspace import path_exists, run_folder, touch
 
 COUNT_SCHEMA = "word string, count bigint"
 # Batch boundaries used by the three-batch scenarios: 08:00 and 16:00 UTC.
@@ -106,14 +106,11 @@ class _FailOnce:
     """Fail right after writing a given batch, the first time only (a sink outage)."""
 
     def __init__(self, spark: SparkSession, marker: str, batch_id: int):
-        self.marker, self.batch_id = marker, batch_id
-        from tidewater.workspace import path_exists, touch
-
-        self._exists, self._touch, self.spark = path_exists, touch, spark
+        self.spark, self.marker, self.batch_id = spark, marker, batch_id
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id == self.batch_id and not self._exists(self.spark, self.marker):
-            self._touch(self.spark, self.marker)
+        if batch_id == self.batch_id and not path_exists(self.spark, self.marker):
+            touch(self.spark, self.marker)
             raise RuntimeError(f"sink failed after writing batch {batch_id}")
 
 

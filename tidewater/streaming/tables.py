@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewater.workspace import path_exists
+from tidewater.workspace import list_names, path_exists
 
 BASE_VERSION = -1
 
@@ -93,19 +93,57 @@ class KeyedTable(BatchTable):
         """Replace the rows of the keys in ``df``; other keys keep their rows."""
         self.write_batch(df, batch_id)
 
-    def current(self, schema: str | StructType | None = None) -> DataFrame:
-        """The latest row of every key.
+    def current(self, schema: str | StructType | None = None, upto: int | None = None) -> DataFrame:
+        """The latest row of every key (as of batch ``upto``, when given).
 
-        One aggregation over the versions, keyed on the primary key; Spark
-        reduces each task's versions of a key before the shuffle.
+        One aggregation over the latest complete snapshot (see ``compact``)
+        and the versions written after it; the ``batch_id`` partition filter
+        keeps older versions from being read at all. Spark reduces each
+        task's versions of a key before the shuffle.
         """
         names = [f.name for f in _schema(schema or self.schema, self.spark).fields]
         values = [n for n in names if n not in self.keys]
-        if schema is None:
-            versions = self.read()
-        else:
-            versions = self.spark.read.parquet(self.path)
+        versions = self.read() if schema is None else self.spark.read.parquet(self.path)
+        snapshot = self.latest_snapshot()
+        if snapshot is not None:
+            base = self.spark.read.parquet(self._snapshot_path(snapshot)).select(
+                *names, F.lit(snapshot).cast("bigint").alias("batch_id")
+            )
+            versions = base.unionByName(
+                versions.where(F.col("batch_id") > snapshot).select(*names, F.col("batch_id").cast("bigint"))
+            )
+        if upto is not None:
+            versions = versions.where(F.col("batch_id") <= upto)
         latest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
         )
         return latest.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*names)
+
+    def _snapshot_path(self, upto: int) -> str:
+        return f"{self.path}/_snapshots/upto={upto}"
+
+    def latest_snapshot(self) -> int | None:
+        """The newest snapshot that finished writing, if any."""
+        done = []
+        for name in list_names(self.spark, f"{self.path}/_snapshots"):
+            if name.startswith("upto=") and path_exists(self.spark, f"{self.path}/_snapshots/{name}/_SUCCESS"):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
+    def compact(self) -> int | None:
+        """Write the current rows as a snapshot covering every batch written so far.
+
+        Later reads start from the snapshot and skip the versions it covers,
+        so reading costs one pass over the keys plus the newer batches. A
+        snapshot only counts once complete; older versions are left in place
+        for a retention job to remove.
+        """
+        ids = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path) if n.startswith("batch_id=")]
+        if not ids:
+            return None
+        upto = max(ids)
+        latest = self.latest_snapshot()
+        if latest is not None and latest >= upto:
+            return latest
+        self.current(upto=upto).write.mode("overwrite").parquet(self._snapshot_path(upto))
+        return upto
