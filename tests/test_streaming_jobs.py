@@ -134,3 +134,31 @@ def test_keyed_table_compaction_keeps_current_rows(spark):
     assert as_multiset(table.current().collect()) == as_multiset([("a", 2), ("b", 2), (None, 1), ("c", 1)])
     plan = table.current()._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" in plan and "PartitionFilters" in plan
+
+
+def test_fanout_stops_all_and_raises_first_failure(spark):
+    import pytest
+
+    from tidewater.streaming.runner import await_all, start_all
+
+    topic = ScriptedTopic(spark, "test-fanout")
+    topic.add([(None, "x", 1)])
+
+    def broken(df, batch_id):
+        raise ValueError("sink down")
+
+    slow = topic.stream().writeStream.format("noop").option("checkpointLocation", f"{topic.run}/a")
+    bad = topic.stream().writeStream.foreachBatch(broken).option("checkpointLocation", f"{topic.run}/b")
+    queries = start_all([slow.trigger(processingTime="1 second"), bad.trigger(availableNow=True)])
+    with pytest.raises(Exception, match="sink down"):
+        await_all(queries, timeout_s=120)
+    assert not any(q.isActive for q in queries)
+
+
+def test_device_status_restart_ends_off_with_lifetime_totals(spark, data_root):
+    from tidewater.plans.device_status import device_status_restart, device_stats
+
+    path = f"{data_root}/odd"
+    got = device_status_restart(spark, path).select("deviceId", "current_status.*").collect()
+    stats = device_stats(spark, path).collect()
+    assert as_multiset(got) == as_multiset([(*r, "OFF") for r in stats])
