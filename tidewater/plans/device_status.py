@@ -81,19 +81,22 @@ def readings(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return decode_readings(distinct_records(records) if dedupe else records)
 
 
-def device_status(records: DataFrame, timeout: str | None = TIMEOUT) -> DataFrame:
+def device_status(records: DataFrame, timeout: str | None = TIMEOUT, dedupe: bool = True) -> DataFrame:
     """The status changelog ``deviceId, numOfReadings, total, avg, status``."""
-    return status_fold(readings(records), "deviceId", "kwh", timeout)
+    return status_fold(readings(records, dedupe), "deviceId", "kwh", timeout)
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATUS_SCHEMA, keys=("deviceId",))
 
 
-def status_writer(records: DataFrame, sink, checkpoint: str, timeout: str | None = TIMEOUT):
-    """Update-mode writer of the status changelog into a ``foreachBatch`` sink."""
+def status_writer(records: DataFrame, sink, checkpoint: str, timeout: str | None = TIMEOUT, dedupe: bool = True):
+    """Update-mode writer of the status changelog into a ``foreachBatch`` sink.
+
+    ``dedupe=False`` suits a source that never repeats a record id (Kafka).
+    """
     return (
-        device_status(records, timeout)
+        device_status(records, timeout, dedupe)
         .writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)

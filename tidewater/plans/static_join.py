@@ -50,9 +50,9 @@ def orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return decode_orders(distinct_records(records) if dedupe else records)
 
 
-def listed_orders(records: DataFrame, companies: DataFrame) -> DataFrame:
+def listed_orders(records: DataFrame, companies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Orders joined with the company list: ``companyName, numberOfShares, orderType``."""
-    decoded = orders(records).select("stockName", "numberOfShares", "orderType")
+    decoded = orders(records, dedupe).select("stockName", "numberOfShares", "orderType")
     return join_static(decoded, companies.select("companyName"), "stockName", "companyName")
 
 

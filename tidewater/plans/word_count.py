@@ -47,11 +47,16 @@ def count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, COUNT_SCHEMA, keys=("word",))
 
 
-def word_count_writer(records: DataFrame, table: KeyedTable, checkpoint: str, echo: bool = False):
-    """The streaming writer of the job: update mode, upsert per batch, checkpointed."""
+def word_count_writer(records: DataFrame, table: KeyedTable, checkpoint: str, echo: bool = False,
+                      dedupe: bool = True):
+    """The streaming writer of the job: update mode, upsert per batch, checkpointed.
+
+    Pass ``dedupe=False`` for a source that never repeats a record id (Kafka),
+    which saves the per-record de-duplication state.
+    """
     sinks = [upsert_into(table)] + ([print_written(table, truncate=False)] if echo else [])
     return (
-        word_counts(records)
+        word_counts(records, dedupe)
         .writeStream.outputMode("update")
         .foreachBatch(tee(*sinks) if len(sinks) > 1 else sinks[0])
         .option("checkpointLocation", checkpoint)
@@ -66,6 +71,7 @@ def run_word_count(
     namespace: str = "wordcount",
     table_name: str = "wordcount",
     fail_on_data_loss: bool = True,
+    dedupe: bool = True,
 ) -> KeyedTable:
     """Ensure the result table, then count everything available on ``source``.
 
@@ -74,7 +80,8 @@ def run_word_count(
     """
     table = count_table(spark, table_path)
     table.ensure(namespace, table_name)
-    run_available(word_count_writer(source.read_stream(fail_on_data_loss=fail_on_data_loss), table, checkpoint))
+    stream = source.read_stream(fail_on_data_loss=fail_on_data_loss)
+    run_available(word_count_writer(stream, table, checkpoint, dedupe=dedupe))
     return table
 
 
