@@ -38,19 +38,19 @@ TIMEOUT = "10 seconds"
 NOON = utc(2026, 3, 2, 12)
 EVENING = utc(2026, 3, 2, 18)
 
-# Reference SQL (DuckDB, tables as views): lifetime statistics per device.
+# DuckDB statement (tables as views): lifetime statistics per device.
 DEVICE_STATS_SQL = f"""WITH {READINGS_CTE}
 SELECT deviceId, count(*) AS numOfReadings, sum(kwh) AS total, sum(kwh) / count(*) AS avg
 FROM readings_decoded GROUP BY deviceId"""
 
-# Reference SQL: the last status per device after a pause between the records
+# DuckDB statement: the last status per device after a pause between the records
 # before 18:00 and the rest; ON if the device reported after the pause.
 STATUS_AFTER_SILENCE_SQL = f"""WITH {READINGS_CTE}
 SELECT deviceId, count(*) AS numOfReadings, sum(kwh) AS total, sum(kwh) / count(*) AS avg,
        CASE WHEN max(readingTime) >= TIMESTAMPTZ '2026-03-02 18:00:00+00' THEN 'ON' ELSE 'OFF' END AS status
 FROM readings_decoded GROUP BY deviceId"""
 
-# Reference SQL: every status row emitted across that pause.
+# DuckDB statement: every status row emitted across that pause.
 STATUS_CHANGELOG_SQL = f"""WITH {READINGS_CTE},
 early AS (SELECT deviceId, count(*) AS n, sum(kwh) AS t FROM readings_decoded
           WHERE readingTime < TIMESTAMPTZ '2026-03-02 18:00:00+00' GROUP BY deviceId),
@@ -64,7 +64,7 @@ UNION ALL
 SELECT e.deviceId, e.n, e.t, e.t / e.n, 'OFF' FROM early e
 JOIN lifetime l ON l.deviceId IS NOT DISTINCT FROM e.deviceId WHERE NOT l.late"""
 
-# Reference SQL: the per-batch fold over two batches split at noon.
+# DuckDB statement: the per-batch fold over two batches split at noon.
 STATE_FOLD_SQL = f"""WITH {READINGS_CTE},
 first AS (SELECT deviceId, count(*) AS n, sum(kwh) AS t FROM readings_decoded
           WHERE readingTime < TIMESTAMPTZ '2026-03-02 12:00:00+00' GROUP BY deviceId),

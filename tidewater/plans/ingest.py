@@ -31,7 +31,7 @@ ORDER_ROWS = "stockName string, numberOfShares int, orderType string, stockInput
 EIGHT = utc(2026, 3, 2, 8)
 SIXTEEN = utc(2026, 3, 2, 16)
 
-# Reference SQL (DuckDB, tables as views) of the typed tables.
+# DuckDB statement (tables as views) of the typed tables.
 ORDER_TABLE_SQL = (
     f"WITH {ORDERS_CTE} SELECT \"partition\", \"offset\", stockName, numberOfShares, orderType, stockInputTime "
     "FROM orders_decoded"

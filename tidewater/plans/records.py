@@ -30,7 +30,7 @@ from tidewater.sources.topics import distinct_records
 FILTER_START = utc(2026, 3, 2, 12)
 FILTER_WITHIN = "20 minutes"
 
-# Reference SQL (DuckDB, tables as views) of the record jobs.
+# DuckDB statement (tables as views) of the record jobs.
 READING_DECODE_SQL = f"SELECT decode(key) AS key, decode(value) AS value FROM {distinct_records_sql('meter_feed')}"
 READING_PARSE_SQL = f"WITH {READINGS_CTE} SELECT deviceId, kwh FROM readings_decoded"
 LISTING_EVENT_TIME_SQL = f"WITH {LISTINGS_CTE} SELECT companyName, companyTradingTime FROM listings_decoded"

@@ -1,8 +1,9 @@
-"""DuckDB fragments shared by the reference SQL of the jobs.
+"""DuckDB fragments shared by the jobs' SQL statements.
 
-The reference SQL restates, in DuckDB over the same Parquet tables (views
-named after them), what a job returns; tests compare the two. These
-fragments give one row per record id and decode payloads the way the jobs do.
+Each job with a SQL statement restates, in DuckDB over the same Parquet
+tables (views named after them), what the job returns; tests compare the
+two. These fragments give one row per record id and decode payloads the way
+the jobs do.
 """
 
 # One row per (topic, partition, offset) of an envelope table.

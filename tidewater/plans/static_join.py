@@ -32,13 +32,13 @@ from tidewater.workspace import run_folder
 JOINED_SCHEMA = "companyName string, numberOfShares int, orderType string"
 ORDER_SCHEMA = "stockName string, numberOfShares int, orderType string, stockInputTime timestamp"
 
-# Reference SQL (DuckDB, tables as views): orders joined with the company sheet.
+# DuckDB statement (tables as views): orders joined with the company sheet.
 ORDERS_ON_SHEET_SQL = f"""WITH {ORDERS_CTE}
 SELECT c.companyName, o.numberOfShares, o.orderType
 FROM orders_decoded o JOIN company_sheet c ON o.stockName = c.companyName"""
-# Reference SQL: the company list as read back from its CSV file.
+# DuckDB statement: the company list as read back from its CSV file.
 COMPANY_LIST_SQL = "SELECT companyName FROM company_sheet WHERE companyName IS NOT NULL"
-# Reference SQL: rows received by the tap and by the join.
+# DuckDB statement: rows received by the tap and by the join.
 TAP_AND_JOIN_COUNTS_SQL = f"""WITH {ORDERS_CTE}
 SELECT 'tap' AS sink, CAST(count(*) AS BIGINT) AS n FROM {distinct_records_sql('order_feed')}
 UNION ALL
