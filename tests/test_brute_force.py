@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force batch results or round trips."""
+"""Jobs without a SQL statement, checked against brute-force batch results or round trips."""
 
 import pytest
 from pyspark.sql import functions as F
