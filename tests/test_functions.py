@@ -87,3 +87,21 @@ def test_within_interval_is_inclusive(spark):
     )
     got = [r[0] for r in df.select(within_interval("t", "start", "20 seconds")).collect()]
     assert got == [False, True, True, False]
+
+
+def test_pre_aggregation_merges_chunks_without_losing_nan():
+    import pandas as pd
+
+    from tidewater.operators.status import _pre_aggregate
+
+    # Made-up readings in three chunks; a tiny merge threshold forces merging.
+    chunks = [
+        pd.DataFrame({"deviceId": ["a", "b", None], "kwh": [1.0, 2.0, 3.0]}),
+        pd.DataFrame({"deviceId": ["a", "b"], "kwh": [float("nan"), 4.0]}),
+        pd.DataFrame({"deviceId": ["a", None], "kwh": [5.0, float("inf")]}),
+    ]
+    out = next(_pre_aggregate("deviceId", "kwh", compact_rows=1)(iter(chunks)))
+    rows = {r.deviceId if isinstance(r.deviceId, str) else None: r for r in out.itertuples()}
+    assert rows["a"].n == 3 and rows["a"].nan
+    assert rows["b"].n == 2 and rows["b"].total == 6.0 and not rows["b"].nan
+    assert rows[None].n == 2 and rows[None].total == float("inf")

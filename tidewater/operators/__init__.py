@@ -2,6 +2,7 @@
 
 from tidewater.operators.aggregates import running_count, running_stats, status_struct
 from tidewater.operators.joins import interval_join, join_static
+from tidewater.operators.silence import silent_spans
 from tidewater.operators.status import duration_ms, status_fold
 
 __all__ = [
@@ -10,6 +11,7 @@ __all__ = [
     "join_static",
     "running_count",
     "running_stats",
+    "silent_spans",
     "status_fold",
     "status_struct",
 ]

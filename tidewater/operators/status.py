@@ -61,9 +61,24 @@ def _nan_aware_sums(pdf: pd.DataFrame, key: str, count: str | None, value: str,
     return out.reset_index()
 
 
-def _pre_aggregate(key: str, value: str):
+def _pre_aggregate(key: str, value: str, compact_rows: int = 200_000):
+    """Per task: one partial ``(n, total, nan)`` row per key over all its chunks.
+
+    Chunk partials are merged whenever they pile up past ``compact_rows``, so
+    memory follows the number of keys in the task, not the number of rows.
+    """
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [_nan_aware_sums(pdf, key, None, value, None) for pdf in batches if len(pdf)]
+        parts, held = [], 0
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            part = _nan_aware_sums(pdf, key, None, value, None)
+            parts.append(part)
+            held += len(part)
+            if held > compact_rows and len(parts) > 1:
+                parts = [_nan_aware_sums(pd.concat(parts, ignore_index=True), key, "n", "total", "nan")]
+                held = len(parts[0])
         if parts:
             yield _nan_aware_sums(pd.concat(parts, ignore_index=True), key, "n", "total", "nan")
 

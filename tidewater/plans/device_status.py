@@ -19,8 +19,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.records import decode_readings, encode_json
+from tidewater.functions.records import decode_readings, decode_text, encode_json
 from tidewater.operators.aggregates import running_stats, status_struct
+from tidewater.operators.silence import silent_spans
 from tidewater.operators.status import duration_ms, status_fold
 from tidewater.plans.replay import Replay, utc
 from tidewater.plans.sql_text import READINGS_CTE
@@ -75,6 +76,15 @@ SELECT CAST(0 AS BIGINT) AS batch_id, deviceId, n AS numOfReadings, t AS total,
 UNION ALL
 SELECT CAST(1 AS BIGINT), deviceId, n, t, t / n, 'ON' FROM lifetime WHERE later"""
 
+# DuckDB statement: readings further apart than 10 minutes, per device.
+SILENT_SPANS_SQL = f"""WITH {READINGS_CTE},
+ordered AS (SELECT deviceId, readingTime,
+                   lead(readingTime) OVER (PARTITION BY deviceId ORDER BY readingTime) AS nxt
+            FROM readings_decoded)
+SELECT deviceId, readingTime AS silentFrom, nxt AS silentTo,
+       date_diff('microsecond', readingTime, nxt) / 1000000.0 AS seconds
+FROM ordered WHERE date_diff('microsecond', readingTime, nxt) > 600000000"""
+
 
 def readings(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """``deviceId, kwh`` rows of a meter topic, one per record."""
@@ -253,3 +263,12 @@ def latest_status(messages: DataFrame) -> DataFrame:
         F.max_by(F.col("value").cast("string"), F.struct("timestamp", "offset")).alias("value")
     )
     return latest.select("deviceId", F.from_json("value", fields).alias("s")).select("deviceId", "s.*")
+
+
+def device_silent_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device, every stretch of more than 10 minutes of event time
+    between two consecutive readings: when it fell silent and when it came
+    back, with the length in seconds. Spots meters that drop out."""
+    meter = distinct_records(read_table(spark, sf_dir, "meter_feed"))
+    events = meter.select(decode_text("key").alias("deviceId"), F.col("timestamp").alias("readingTime"))
+    return silent_spans(events, "deviceId", "readingTime", gap="10 minutes")
