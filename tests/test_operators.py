@@ -38,3 +38,16 @@ def test_batch_interval_join_kinds_agree(spark):
     assert semi == {1, 2, 3} and anti == {0, 4, 5, 9}
     outer = interval_join(orders, listings, *args, how="left_outer", bucket="20 seconds", salt=3)
     assert outer.count() == inner.count() + len(anti)
+
+
+def test_csv_round_trip_keeps_values_exactly(spark):
+    from tidewater.sources.tables import read_csv, write_csv
+    from tidewater.workspace import run_folder
+
+    # Made-up company names with spaces, quotes, commas, a backslash and a repeated header.
+    names = ["a", None, " b ", 'q"x', "c,d", "back\\slash", "companyName", "naïve", "trail  "]
+    path = f"{run_folder(spark, 'test-csv')}/companies.csv"
+    write_csv(spark.createDataFrame([(n,) for n in names], "companyName string"), path)
+    back = read_csv(spark, path)
+    assert back.schema.simpleString() == "struct<companyName:string>"
+    assert sorted(r[0] for r in back.collect()) == sorted(n for n in names if n is not None)

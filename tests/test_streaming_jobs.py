@@ -33,7 +33,7 @@ def test_running_count_upserts_changed_words(spark):
     assert as_multiset(table.current().collect()) == as_multiset(
         [("red", 3), ("blue", 1), ("Red", 1), ("red blue", 1), ("it's", 1), ("", 1), (None, 1)]
     )
-    second = log.read().where("batch_id = 1").select("word", "count").collect()
+    second = log.read(after=0, upto=1).select("word", "count").collect()
     assert "blue" not in {r.word for r in second}
     assert len(second) == 6
 
@@ -132,8 +132,9 @@ def test_keyed_table_compaction_keeps_current_rows(spark):
     words.add([(None, "b", 5), (None, "c", 6)])
     step()
     assert as_multiset(table.current().collect()) == as_multiset([("a", 2), ("b", 2), (None, 1), ("c", 1)])
-    plan = table.current()._jdf.queryExecution().executedPlan().toString()
-    assert "batch_id" in plan and "PartitionFilters" in plan
+    read = table.current().inputFiles()
+    assert any("_snapshots/upto=1/" in f for f in read)
+    assert not any("/batch_id=0/" in f or "/batch_id=1/" in f for f in read)
 
 
 def test_fanout_stops_all_and_raises_first_failure(spark):
@@ -162,3 +163,14 @@ def test_device_status_restart_ends_off_with_lifetime_totals(spark, data_root):
     got = device_status_restart(spark, path).select("deviceId", "current_status.*").collect()
     stats = device_stats(spark, path).collect()
     assert as_multiset(got) == as_multiset([(*r, "OFF") for r in stats])
+
+
+def test_replayed_batch_is_a_new_attempt_and_replaces_the_first(spark):
+    words = ScriptedTopic(spark, "test-attempts")
+    log = BatchTable(spark, f"{words.run}/log", word_count.COUNT_SCHEMA)
+    first = spark.createDataFrame([("a", 1), ("b", 1)], word_count.COUNT_SCHEMA)
+    again = spark.createDataFrame([("a", 1)], word_count.COUNT_SCHEMA)
+    log.write_batch(first, 0)
+    time.sleep(0.01)
+    log.write_batch(again, 0)
+    assert as_multiset(log.rows().collect()) == as_multiset([("a", 1)])

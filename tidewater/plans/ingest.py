@@ -2,7 +2,8 @@
 
 Each streams a topic into a typed table, one row per record, keyed by the
 record's partition and offset. The sink writes every micro-batch under its
-batch id, so a batch delivered twice after a failure replaces its own rows;
+batch id as a new attempt and readers take the latest completed attempt, so a
+batch delivered twice after a failure counts once;
 records repeated in the topic are kept once by the de-duplication on the
 record id. Progress lives in the checkpoint.
 """

@@ -129,8 +129,8 @@ def order_company_join_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop the join after the first half of the orders, restart it on its own
     checkpoint; every joined row comes out exactly once overall.
 
-    The sink writes each batch under its batch id, so a batch replayed after a
-    failure replaces its own output instead of adding to it.
+    The sink writes each batch under its batch id, and a batch replayed after
+    a failure supersedes its earlier attempt instead of adding to it.
     """
     run = run_folder(spark, "order_company_join_restart")
     table = BatchTable(spark, f"{run}/joined", JOINED_SCHEMA)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Keep values exactly as written: white space around a value is data.
+# Keep values exactly as written: white space around a value is data, and
+# quotes inside a quoted value are doubled (RFC 4180), so a backslash is an
+# ordinary character.
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
 }
 
 
@@ -21,17 +25,21 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as UTF-8 CSV with a header line, in one distributed write.
 
-    Values holding the delimiter, quotes or line ends are quoted; a null is an
-    empty line.
+    The path must not exist yet; nothing is overwritten.
+
+    Values holding the delimiter, quotes or line ends are quoted; a row whose
+    only value is null is left out, as a blank line would be.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV with a header as a table of strings.
 
     Column names come from the header and every column is a string: no type
     is inferred. Blank lines give no row; a later line equal to the header is
-    data.
+    data. ``multiline`` allows quoted values spanning lines, at the cost of
+    reading each file in one task.
     """
-    return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+    return reader.option("multiLine", str(multiline).lower()).csv(path)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import sys
-
 import json
 import logging
+import sys
+import uuid
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -64,7 +64,7 @@ def print_written(table: BatchTable, truncate: bool = True, rows: int = 20) -> B
     """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        written = df.sparkSession.read.parquet(f"{table.path}/batch_id={batch_id}")
+        written = table.read(after=batch_id - 1, upto=batch_id)
         print(f"Batch: {batch_id}")
         written.show(rows, truncate=truncate)
 
@@ -84,10 +84,10 @@ class JsonLinesRowWriter:
     """A row writer run on the executors: one JSON-lines file per partition and batch.
 
     Spark calls ``open`` once per partition and batch (it always accepts),
-    ``process`` for every row and ``close`` with any error. A retried task
-    rewrites its file, so delivery is at least once and the last file per
-    partition and batch wins. The folder is opened through Arrow's file
-    systems, so it may be local, HDFS or an object store.
+    ``process`` for every row and ``close`` with any error. Every attempt
+    writes a file of its own, so a retried task adds rows rather than
+    replacing any: delivery is at least once. The folder is opened through
+    Arrow's file systems, so it may be local, HDFS or an object store.
     """
 
     def __init__(self, folder: str):
@@ -100,7 +100,8 @@ class JsonLinesRowWriter:
         filesystem, root = pafs.FileSystem.from_uri(self.folder)
         folder = f"{root}/epoch={epoch_id}"
         filesystem.create_dir(folder, recursive=True)
-        self._out = filesystem.open_output_stream(f"{folder}/part-{partition_id:05d}.jsonl")
+        name = f"part-{partition_id:05d}-{uuid.uuid4().hex[:12]}.jsonl"
+        self._out = filesystem.open_output_stream(f"{folder}/{name}")
         return True
 
     def process(self, row: Row) -> None:

@@ -2,24 +2,28 @@
 
 Without a table format that supports ``MERGE``, a keyed table is kept as a
 folder of versions: micro-batch ``N`` writes the rows it changed into
-``batch_id=N``, overwriting that folder if the batch is delivered again, so a
-replayed batch changes nothing. Reading takes, per key, the row of the
+``batch_id=N/attempt=<stamp>``. A batch delivered again after a failure is
+written as a new attempt beside the first, and readers take the latest
+completed attempt of every batch, so a replayed batch changes nothing and
+nothing is ever deleted. Reading a keyed table takes, per key, the row of the
 highest ``batch_id``. An existing table's rows can be loaded as the base
 version ``-1``.
 
 Stored values are absolute (lifetime counts, not increments), which is what
-makes overwriting a replayed batch safe.
+makes a replayed batch harmless.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.workspace import list_names, path_exists
+from tidewater.workspace import glob_names
 
 BASE_VERSION = -1
 
@@ -30,27 +34,55 @@ def _schema(schema: str | StructType, spark: SparkSession) -> StructType:
     return spark.createDataFrame([], schema).schema
 
 
+def _attempt() -> str:
+    """A name that sorts by the time of the attempt."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def _completed(spark: SparkSession, pattern: str, first: str, second: str) -> dict[int, str]:
+    """``{first value: latest second value}`` over folders ``first=*/second=*`` holding ``_SUCCESS``."""
+    latest: dict[int, str] = {}
+    for parts in glob_names(spark, f"{pattern}/{first}=*/{second}=*/_SUCCESS", 3):
+        number = int(parts[0].split("=", 1)[1])
+        attempt = parts[1].split("=", 1)[1]
+        if attempt > latest.get(number, ""):
+            latest[number] = attempt
+    return latest
+
+
 @dataclass
 class BatchTable:
-    """Rows appended per micro-batch, each batch in its own ``batch_id`` folder."""
+    """Rows written per micro-batch, each batch in its own ``batch_id`` folder."""
 
     spark: SparkSession
     path: str
     schema: str | StructType
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows; a second delivery of the batch replaces the first."""
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Write one batch's rows as a new attempt; readers use the latest completed one."""
+        df.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={_attempt()}")
 
     def with_batch_id(self) -> StructType:
         return StructType(list(_schema(self.schema, self.spark).fields) + [StructField("batch_id", LongType())])
 
-    def read(self) -> DataFrame:
-        """All rows of all batches, with their ``batch_id``."""
-        schema = self.with_batch_id()
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+    def batches(self) -> dict[int, str]:
+        """Completed batches and the attempt that counts for each."""
+        return _completed(self.spark, self.path, "batch_id", "attempt")
+
+    def read(self, after: int | None = None, upto: int | None = None,
+             schema: str | StructType | None = None) -> DataFrame:
+        """Rows of the counted attempt of every batch in ``(after, upto]``, with their ``batch_id``."""
+        base = _schema(schema or self.schema, self.spark)
+        full = StructType(list(base.fields) + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
+        chosen = {
+            b: a
+            for b, a in self.batches().items()
+            if (after is None or b > after) and (upto is None or b <= upto)
+        }
+        if not chosen:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        paths = [f"{self.path}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths).drop("attempt")
 
     def rows(self) -> DataFrame:
         """All rows, without the batch id."""
@@ -68,26 +100,28 @@ class KeyedTable(BatchTable):
         """Create the namespace and table if absent; an existing table is left as it is.
 
         The table is registered in the session catalog over its folder, so it
-        can also be queried by name. Ensuring twice is the same as once.
+        can also be queried by name (``MSCK REPAIR TABLE`` picks up new
+        batches). Ensuring twice is the same as once.
         """
         if namespace:
             ns_path = self.path.rsplit("/", 1)[0]
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{ns_path}'")
         if namespace and name:
-            if path_exists(self.spark, self.path):
+            if self.batches():
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{self.path}'"
                 )
             else:
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.with_batch_id().fields)
+                fields = list(self.with_batch_id().fields) + [StructField("attempt", StringType())]
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet "
-                    f"PARTITIONED BY (batch_id) LOCATION '{self.path}'"
+                    f"PARTITIONED BY (batch_id, attempt) LOCATION '{self.path}'"
                 )
 
     def load_base(self, existing: DataFrame) -> None:
         """Load the rows of an existing keyed table as the base version."""
-        existing.write.mode("overwrite").parquet(f"{self.path}/batch_id={BASE_VERSION}")
+        self.write_batch(existing, BASE_VERSION)
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``df``; other keys keep their rows."""
@@ -97,53 +131,48 @@ class KeyedTable(BatchTable):
         """The latest row of every key (as of batch ``upto``, when given).
 
         One aggregation over the latest complete snapshot (see ``compact``)
-        and the versions written after it; the ``batch_id`` partition filter
-        keeps older versions from being read at all. Spark reduces each
-        task's versions of a key before the shuffle.
+        and the batches written after it; older batches are not read at all.
+        Spark reduces each task's versions of a key before the shuffle.
         """
         names = [f.name for f in _schema(schema or self.schema, self.spark).fields]
         values = [n for n in names if n not in self.keys]
-        versions = self.read() if schema is None else self.spark.read.parquet(self.path)
         snapshot = self.latest_snapshot()
+        versions = self.read(after=None if snapshot is None else snapshot[0], upto=upto, schema=schema)
         if snapshot is not None:
-            base = self.spark.read.parquet(self._snapshot_path(snapshot)).select(
-                *names, F.lit(snapshot).cast("bigint").alias("batch_id")
+            upto_id, attempt = snapshot
+            base = self.spark.read.schema(_schema(schema or self.schema, self.spark)).parquet(
+                f"{self.path}/_snapshots/upto={upto_id}/attempt={attempt}"
             )
-            versions = base.unionByName(
-                versions.where(F.col("batch_id") > snapshot).select(*names, F.col("batch_id").cast("bigint"))
+            versions = base.select(*names, F.lit(upto_id).cast("bigint").alias("batch_id")).unionByName(
+                versions.select(*names, "batch_id")
             )
-        if upto is not None:
-            versions = versions.where(F.col("batch_id") <= upto)
         latest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
         )
         return latest.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*names)
 
-    def _snapshot_path(self, upto: int) -> str:
-        return f"{self.path}/_snapshots/upto={upto}"
-
-    def latest_snapshot(self) -> int | None:
-        """The newest snapshot that finished writing, if any."""
-        done = []
-        for name in list_names(self.spark, f"{self.path}/_snapshots"):
-            if name.startswith("upto=") and path_exists(self.spark, f"{self.path}/_snapshots/{name}/_SUCCESS"):
-                done.append(int(name.split("=", 1)[1]))
-        return max(done) if done else None
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """``(upto, attempt)`` of the newest snapshot that finished writing, if any."""
+        done = _completed(self.spark, f"{self.path}/_snapshots", "upto", "attempt")
+        if not done:
+            return None
+        upto = max(done)
+        return upto, done[upto]
 
     def compact(self) -> int | None:
         """Write the current rows as a snapshot covering every batch written so far.
 
-        Later reads start from the snapshot and skip the versions it covers,
+        Later reads start from the snapshot and skip the batches it covers,
         so reading costs one pass over the keys plus the newer batches. A
         snapshot only counts once complete; older versions are left in place
         for a retention job to remove.
         """
-        ids = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path) if n.startswith("batch_id=")]
+        ids = self.batches()
         if not ids:
             return None
         upto = max(ids)
         latest = self.latest_snapshot()
-        if latest is not None and latest >= upto:
-            return latest
-        self.current(upto=upto).write.mode("overwrite").parquet(self._snapshot_path(upto))
+        if latest is not None and latest[0] >= upto:
+            return latest[0]
+        self.current(upto=upto).write.parquet(f"{self.path}/_snapshots/upto={upto}/attempt={_attempt()}")
         return upto

@@ -66,3 +66,21 @@ def touch(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hpath, True).close()
+
+
+def glob_names(spark: SparkSession, pattern: str, depth: int) -> list[list[str]]:
+    """Paths matching a glob, each as the names of its last ``depth`` parts.
+
+    One file-system call, however many paths match.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    out = []
+    for status in found:
+        parts = str(status.getPath().toUri().getPath()).rstrip("/").split("/")
+        out.append(parts[-depth:])
+    return out
