@@ -7,7 +7,7 @@ replayed batch is harmless and no word ever has two rows.
 
 Plan per micro-batch: file or Kafka scan -> de-duplication on the record id
 (shuffle on topic, partition, offset) -> decode -> partial count -> shuffle on
-the word -> merge with state -> per-batch overwrite of the changed rows.
+the word -> merge with state -> per-batch write of the changed rows.
 """
 
 from __future__ import annotations
