@@ -51,3 +51,38 @@ def test_csv_round_trip_keeps_values_exactly(spark):
     back = read_csv(spark, path)
     assert back.schema.simpleString() == "struct<companyName:string>"
     assert sorted(r[0] for r in back.collect()) == sorted(n for n in names if n is not None)
+
+
+def test_kafka_topic_builds_connector_options(spark):
+    from tidewater.sources.topics import KafkaTopic
+
+    # Made-up broker address; no connection is made.
+    topic = KafkaTopic(spark, servers="broker-1:9092,broker-2:9092", name="words", options={"kafka.security.protocol": "SSL"})
+    source = topic.source_options(fail_on_data_loss=False)
+    assert source == {
+        "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+        "subscribe": "words",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "kafka.security.protocol": "SSL",
+    }
+    assert topic.sink_options() == {
+        "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+        "topic": "words",
+        "kafka.security.protocol": "SSL",
+    }
+
+
+def test_file_topic_publish_assigns_unique_offsets(spark):
+    from tidewater.sources.topics import FileTopic, distinct_records
+    from tidewater.workspace import run_folder
+
+    topic = FileTopic(spark, f"{run_folder(spark, 'test-publish')}/t", name="t", partitions=3)
+    rows = spark.createDataFrame([(f"k{i % 5}" if i % 4 else None, f"v{i}") for i in range(200)], "key string, value string")
+    topic.publish(rows.repartition(4))
+    topic.publish(rows)
+    published = topic.read()
+    assert published.count() == 400
+    assert distinct_records(published).count() == 400
+    keyed = published.where("key IS NOT NULL").groupBy("key").agg(F.countDistinct("partition")).collect()
+    assert all(r[1] == 1 for r in keyed)
