@@ -174,3 +174,21 @@ def test_replayed_batch_is_a_new_attempt_and_replaces_the_first(spark):
     time.sleep(0.01)
     log.write_batch(again, 0)
     assert as_multiset(log.rows().collect()) == as_multiset([("a", 1)])
+
+
+def test_distinct_records_with_a_horizon_keeps_one_copy(spark):
+    from tidewater.sources.topics import distinct_records
+
+    topic = ScriptedTopic(spark, "test-horizon")
+    topic.add([(None, "a", 1), (None, "b", 2)])
+    # Made-up replayed segment: the same two records again, same offsets and times.
+    topic.offset = 0
+    topic.add([(None, "a", 1), (None, "b", 2), (None, "c", 3)])
+    out = BatchTable(spark, f"{topic.run}/out", "value binary")
+    run_available(
+        distinct_records(topic.stream(), horizon="1 hour")
+        .select("value")
+        .writeStream.foreachBatch(to_table(out))
+        .option("checkpointLocation", f"{topic.run}/ck")
+    )
+    assert sorted(bytes(r.value) for r in out.rows().collect()) == [b"a", b"b", b"c"]

@@ -35,16 +35,23 @@ RECORD_ID = ["topic", "partition", "offset"]
 _SEQ_SHIFT = 48
 
 
-def distinct_records(records: DataFrame, event_time: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame, event_time: str | None = None, horizon: str | None = None) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
     Rows agreeing on that triple are copies of one record, so any of them
     may stand for it. On a stream the operator keeps one state entry per
-    record. Passing the watermarked ``event_time`` column (copies share it)
-    lets Spark expire those entries once the watermark passes them; rows
-    behind the watermark are then dropped, as every watermarked operator
-    drops them.
+    record, which is exact but grows with the stream. Two ways bound it:
+
+    * pass the already watermarked ``event_time`` column (copies share it), and
+      Spark expires entries once the watermark passes them; rows behind the
+      watermark are dropped, as every watermarked operator drops them;
+    * pass ``horizon`` (for example ``"6 hours"``) when copies of a record are
+      known to arrive within that much record time of each other: entries
+      then live for the horizon only, and records more than the horizon
+      behind the newest one are dropped as late.
     """
+    if horizon is not None:
+        return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
     keys = RECORD_ID + ([event_time] if event_time else [])
     return records.dropDuplicates(keys)
 
