@@ -141,8 +141,8 @@ def device_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lifetime_status_struct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device's lifetime statistics as a key plus one nested ON status."""
-    meter = read_table(spark, sf_dir, "meter_feed")
-    return status_struct(running_stats(readings(meter)))
+    meter = distinct_records(read_table(spark, sf_dir, "meter_feed"), columns=["key", "value"])
+    return status_struct(running_stats(readings(meter, dedupe=False)))
 
 
 def device_state_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -269,6 +269,6 @@ def device_silent_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device, every stretch of more than 10 minutes of event time
     between two consecutive readings: when it fell silent and when it came
     back, with the length in seconds. Spots meters that drop out."""
-    meter = distinct_records(read_table(spark, sf_dir, "meter_feed"))
+    meter = distinct_records(read_table(spark, sf_dir, "meter_feed"), columns=["key", "timestamp"])
     events = meter.select(decode_text("key").alias("deviceId"), F.col("timestamp").alias("readingTime"))
     return silent_spans(events, "deviceId", "readingTime", gap="10 minutes")

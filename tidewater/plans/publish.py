@@ -30,7 +30,7 @@ def _topic(spark: SparkSession, label: str, name: str, partitions: int) -> FileT
 def listing_topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listings published unkeyed to ``companies``, payload bytes unchanged."""
     topic = _topic(spark, "listing_topic_publish", "companies", 2)
-    records = distinct_records(read_table(spark, sf_dir, "listing_feed"))
+    records = distinct_records(read_table(spark, sf_dir, "listing_feed"), columns=["value"])
     topic.publish(records, key=None, value="value")
     return read_back(topic)
 
@@ -38,7 +38,7 @@ def listing_topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reading_topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings published to ``readings``, keyed by device, kWh as text."""
     topic = _topic(spark, "reading_topic_publish", "readings", 6)
-    readings = decode_readings(distinct_records(read_table(spark, sf_dir, "meter_feed")))
+    readings = decode_readings(distinct_records(read_table(spark, sf_dir, "meter_feed"), columns=["key", "value"]))
     topic.publish(readings.select("deviceId", encode_number("kwh").alias("v")), key="deviceId", value="v")
     return read_back(topic)
 
@@ -46,6 +46,6 @@ def reading_topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders published unkeyed to ``stocks`` as compact JSON objects."""
     topic = _topic(spark, "order_topic_publish", "stocks", 3)
-    orders = decode_orders(distinct_records(read_table(spark, sf_dir, "order_feed")), time_name=None)
+    orders = decode_orders(distinct_records(read_table(spark, sf_dir, "order_feed"), columns=["value"]), time_name=None)
     topic.publish(orders.select(encode_json(*ORDER_FIELDS).alias("v")), key=None, value="v")
     return read_back(topic)

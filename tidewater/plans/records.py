@@ -45,54 +45,55 @@ ORDER_INTERVAL_FILTER_SQL = (
 )
 
 
-def _records(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return distinct_records(read_table(spark, sf_dir, table))
+def _records(spark: SparkSession, sf_dir: str, table: str, *columns: str) -> DataFrame:
+    """One row per record of the dump, with the record id and ``columns``."""
+    return distinct_records(read_table(spark, sf_dir, table), columns=list(columns))
 
 
 def word_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word record's payload as one text column, exactly as sent."""
-    return _records(spark, sf_dir, "word_feed").select(decode_text("value").alias("word"))
+    return _records(spark, sf_dir, "word_feed", "value").select(decode_text("value").alias("word"))
 
 
 def reading_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each meter record's key and value as text, nothing parsed."""
-    recs = _records(spark, sf_dir, "meter_feed")
+    recs = _records(spark, sf_dir, "meter_feed", "key", "value")
     return recs.select(decode_text("key").alias("key"), decode_text("value").alias("value"))
 
 
 def listing_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listing records as the company name plus the record time as event time."""
-    recs = _records(spark, sf_dir, "listing_feed")
+    recs = _records(spark, sf_dir, "listing_feed", "value", "timestamp")
     return event_time(recs, "companyTradingTime", decode_text("value").alias("companyName"))
 
 
 def order_json_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order payload parsed against the order schema; malformed ones as nulls."""
-    return decode_orders(_records(spark, sf_dir, "order_feed"), time_name=None)
+    return decode_orders(_records(spark, sf_dir, "order_feed", "value"), time_name=None)
 
 
 def order_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parsed order fields as top-level columns, plus the record time."""
-    return decode_orders(_records(spark, sf_dir, "order_feed"), "stockInputTime")
+    return decode_orders(_records(spark, sf_dir, "order_feed", "value", "timestamp"), "stockInputTime")
 
 
 def reading_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading as ``deviceId, kwh``; null reads 0.0, non-numbers fail the job."""
-    return decode_readings(_records(spark, sf_dir, "meter_feed"))
+    return decode_readings(_records(spark, sf_dir, "meter_feed", "key", "value"))
 
 
 def order_json_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each decoded order as one compact JSON object of its non-null fields."""
-    orders = decode_orders(_records(spark, sf_dir, "order_feed"), time_name=None)
+    orders = decode_orders(_records(spark, sf_dir, "order_feed", "value"), time_name=None)
     return orders.select(encode_json(*ORDER_FIELDS).alias("value"))
 
 
 def reading_key_value_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading as a keyed text record that reads back as the same double."""
-    return encode_key_value(decode_readings(_records(spark, sf_dir, "meter_feed")), "deviceId", "kwh")
+    return encode_key_value(decode_readings(_records(spark, sf_dir, "meter_feed", "key", "value")), "deviceId", "kwh")
 
 
 def order_interval_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders whose record time lies in the closed window after the start."""
-    orders = decode_orders(_records(spark, sf_dir, "order_feed"), "stockInputTime")
+    orders = decode_orders(_records(spark, sf_dir, "order_feed", "value", "timestamp"), "stockInputTime")
     return orders.where(within_interval("stockInputTime", F.lit(FILTER_START), FILTER_WITHIN))

@@ -224,7 +224,7 @@ def foreach_row_writer(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_publish_and_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every word record to a new topic, then count that topic."""
     run = run_folder(spark, "word_publish_and_count")
-    dump = distinct_records(read_table(spark, sf_dir, "word_feed"))
+    dump = distinct_records(read_table(spark, sf_dir, "word_feed"), columns=["value", "timestamp"])
     topic = FileTopic(spark, f"{run}/topics/words", name="words", partitions=4)
     topic.publish(dump, key=None, value="value", timestamp="timestamp")
     table = run_word_count(spark, topic, f"{run}/wordcount/counts", f"{run}/checkpoint",

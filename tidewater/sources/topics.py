@@ -35,9 +35,20 @@ RECORD_ID = ["topic", "partition", "offset"]
 _SEQ_SHIFT = 48
 
 
-def distinct_records(records: DataFrame, event_time: str | None = None, horizon: str | None = None) -> DataFrame:
+def distinct_records(
+    records: DataFrame,
+    event_time: str | None = None,
+    horizon: str | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
+    On a batch DataFrame, ``columns`` names the envelope columns the caller
+    needs: the result keeps the record id and those columns only, and since
+    copies agree in every column it groups on all of them, which Spark runs
+    as a hash aggregation (a de-duplication on the id alone would carry the
+    payload through a sort-based ``first()``).
+
     Rows agreeing on that triple are copies of one record, so any of them
     may stand for it. On a stream the operator keeps one state entry per
     record, which is exact but grows with the stream. Two ways bound it:
@@ -50,6 +61,8 @@ def distinct_records(records: DataFrame, event_time: str | None = None, horizon:
       then live for the horizon only, and records more than the horizon
       behind the newest one are dropped as late.
     """
+    if columns is not None and not records.isStreaming:
+        return records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID]).distinct()
     if horizon is not None:
         return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
     keys = RECORD_ID + ([event_time] if event_time else [])
