@@ -6,6 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
+# Keyed state lives in RocksDB, as the README recommends for production jobs.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -20,6 +23,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
