@@ -1,5 +1,8 @@
 """Operators on small rows built here (times and keys made up for the test)."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import interval_join
@@ -86,3 +89,29 @@ def test_file_topic_publish_assigns_unique_offsets(spark):
     assert distinct_records(published).count() == 400
     keyed = published.where("key IS NOT NULL").groupBy("key").agg(F.countDistinct("partition")).collect()
     assert all(r[1] == 1 for r in keyed)
+
+
+def test_interval_join_pairs_across_bucket_edges(spark):
+    # Made-up times, many on or next to 20-second bucket edges, some with
+    # fractional seconds; two keys, one of them hot, plus a null key.
+    rng = random.Random(7)
+    edges = [20 * k + d for k in range(1, 30) for d in (-0.5, 0, 0.25, 20)]
+    order_rows = [(rng.choice(["A", "A", "A", "B", None]), at(t + rng.choice([0, 0.001, 19.999])), i)
+                  for i, t in enumerate(edges)]
+    listing_rows = [(rng.choice(["A", "B", None]), at(t)) for t in edges[::3]]
+    orders = spark.createDataFrame(order_rows, "name string, ot timestamp, id int")
+    listings = spark.createDataFrame(listing_rows, "company string, lt timestamp")
+    brute = orders.join(listings, (orders.name == listings.company) & (orders.ot >= listings.lt)
+                        & (orders.ot <= listings.lt + F.expr("INTERVAL 20 SECONDS")))
+    want = sorted(map(tuple, brute.collect()))
+    assert want
+    for bucket, salt in (("20 seconds", 1), ("20 seconds", 5), (None, 3)):
+        got = interval_join(orders, listings, "name", "company", "ot", "lt", "20 seconds", bucket=bucket, salt=salt)
+        assert sorted(map(tuple, got.collect())) == want
+
+
+def test_interval_join_rejects_a_bucket_narrower_than_the_interval(spark):
+    df = spark.createDataFrame([("A", at(0))], "k string, t timestamp")
+    with pytest.raises(ValueError):
+        interval_join(df, df.select(F.col("k").alias("k2"), F.col("t").alias("t2")), "k", "k2", "t", "t2",
+                      "20 seconds", bucket="10 seconds")
