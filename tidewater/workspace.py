@@ -8,6 +8,8 @@ folders beneath it. Nothing here deletes anything.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +18,16 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Raises when the session has none, since a machine-local folder would not
-    survive a lost executor or a driver restart on a cluster.
+    A session on a local master that names none gets a new temporary folder.
+    On a cluster this raises instead, since a machine-local folder would not
+    survive a lost executor or a driver restart.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
