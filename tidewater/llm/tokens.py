@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 #: Id after each document's last token.
 END_ID = 0
 #: Different words an encoder keeps before it starts anew (some 200 bytes each).
-MAX_WORDS = 400_000
+MAX_WORDS = 1_100_000
 #: Characters encoded between two looks at that bound.
 GROUP_CHARS = 4_000_000
 
@@ -46,18 +47,33 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._tab = self._encode_batch(["\t"])[0]
         self._forget()
 
     def _forget(self) -> None:
         self._words = _Numbered()
         self._ids = np.zeros(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._starts = self._lengths = np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum())])
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
+        """Encode new words, most of them many at a time with tabs between: a lone tab is always a token of its own."""
+        plain = np.array([" " + w.strip() == w and "\t" not in w for w in words])
+        joined = [w for w, ok in zip(words, plain, strict=True) if ok]
+        ids = self._encode_batch(["\t".join(joined[i : i + 64]) + "\t" for i in range(0, len(joined), 64)])
+        others = [self._encode_batch([w]) for w, ok in zip(words, plain, strict=True) if not ok]
+        ends = np.flatnonzero(ids == self._tab)
+        starts, lengths = np.zeros((2, len(words)), np.int64)
+        starts[plain] = np.append(0, ends + 1)[:-1]
+        lengths[plain] = ends - starts[plain]
+        lengths[~plain] = [len(x) for x in others]
+        starts[~plain] = len(ids) + np.cumsum(lengths[~plain]) - lengths[~plain]
+        self._starts = np.append(self._starts, len(self._ids) + starts)
+        self._lengths = np.append(self._lengths, lengths)
+        self._ids = np.concatenate([self._ids, ids, *others])
+
+    def _encode_batch(self, texts: list[str]) -> np.ndarray:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32)
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids (uint32) of each text with ``END_ID`` appended; null counts as empty."""
@@ -87,14 +103,9 @@ class TokenEncoder:
         known = len(self._words)
         numbers = np.fromiter(map(self._words.__getitem__, words), np.int64, len(words))
         if len(self._words) > known:
-            new = list(self._words)[known:] if known else list(self._words)
-            self._learn(new)
-            if _CUT in new:  # the mark between two texts stands for the end id
-                self._end = self._words[_CUT]
-        lengths = np.diff(self._offsets)
-        lengths[self._end] = 1
-        starts = self._offsets[numbers]
-        lengths = lengths[numbers]
+            self._learn(list(islice(reversed(self._words), len(self._words) - known))[::-1])
+            self._lengths[self._words[_CUT]] = 1  # the mark after each text gives way to the end id
+        starts, lengths = self._starts[numbers], self._lengths[numbers]
         after = np.cumsum(lengths)
         ids = self._ids[np.repeat(starts - (after - lengths), lengths) + np.arange(after[-1])]
         ids[after[np.array(ends) - 1] - 1] = END_ID
