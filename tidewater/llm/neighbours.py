@@ -123,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5)
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").collect()
     lengths = [len(r.embedding) for r in rows]
     length = max(set(lengths), key=lengths.count) if lengths else 0
-    sample = np.array([r.embedding for r in rows if len(r.embedding) == length], np.float64).reshape(-1, length)
+    sample = np.array([r.embedding for r in rows if len(r.embedding) == length], np.float64)
     tree = vectors.sparkSession.sparkContext.broadcast(ClusterTree(_unit(sample) if len(sample) else sample))
     vectors, queries = (df.where(F.size("embedding") == length) for df in (vectors, queries))
 

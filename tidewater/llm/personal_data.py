@@ -31,6 +31,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_COUNTRY_CODE = re.compile(r"\+[0-9]{1,3} ")
 _TRIGGER = re.compile("[0-9@]")
 
 Span = tuple[str, int, int]
@@ -89,22 +90,19 @@ def _cut(classes: np.ndarray, start: int) -> np.ndarray:
     return np.pad(part, (0, WINDOW - len(part)))
 
 
-def _variants(text: str, rng: np.random.Generator) -> str:
-    """The text with some phone numbers in national form, so that the tagger learns these too."""
-    return _PHONE.sub(lambda m: re.sub(r"^\+[0-9]+ ", "", m[0]).rjust(len(m[0])) if rng.random() < 0.4 and " " in m[0] else m[0], text)
-
-
 def train_tagger(texts: list[str], seed: int = 3, steps: int = TRAINING_STEPS) -> Tagger:
+    """Learn the patterns' spans, with some phone numbers in national form so that these are found too."""
     rng = np.random.default_rng(seed)
     tagger = Tagger.new(_N_CLASSES, len(KINDS) + 1, 24, rng)
     chars, tags = [], []
     for text in texts:
-        own = np.zeros(len(text), np.int64)
-        varied = _variants(text, rng)
+        own, kept = np.zeros(len(text), np.int64), np.ones(len(text), bool)
         for kind, start, end in pattern_spans(text):
-            start += len(varied[start:end]) - len(varied[start:end].lstrip())
             own[start:end] = KINDS.index(kind) + 1
-        classes = _classes(varied)
+            if kind == "phone" and (code := _COUNTRY_CODE.match(text, start, end)) and rng.random() < 0.4:
+                kept[start : code.end()] = False
+        text, own = "".join(c for c, ok in zip(text, kept, strict=True) if ok), own[kept]
+        classes = _classes(text)
         for start in windows_of(text):
             chars.append(_cut(classes, start))
             tags.append(_cut(own, start))

@@ -30,9 +30,10 @@ FILTER_BITS = 1 << 28
 _SEGMENT_BITS = 1 << 16
 
 
-def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """Three places in the filter for each hash."""
     mask = np.uint64(bits - 1)
-    return hashes & mask, hashes >> np.uint64(32) & mask
+    return hashes & mask, hashes >> np.uint64(32) & mask, hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32) & mask
 
 
 def _in_block_order(offsets: np.ndarray, block: int) -> np.ndarray:
@@ -75,8 +76,10 @@ def _block_filter(docs: DataFrame, block: int, bits: int) -> tuple[np.ndarray, n
     return once, twice
 
 
-def _test(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _test(bitmap: np.ndarray, places: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Whether all places of a hash are marked."""
+    marks = [bitmap[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8) & 1 for p in places]
+    return np.logical_and.reduce(marks)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -103,8 +106,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, filter_bits: int
                 words = hash_words(part["text"])
                 rolling, rolling_offsets = words.windows(block)
                 own = _in_block_order(rolling_offsets, block)
-                first, second = _places(rolling, bits)
-                hit = np.where(own, _test(twice, first) & _test(twice, second), _test(once, first) & _test(once, second))
+                places = _places(rolling, bits)
+                hit = np.where(own, _test(twice, places), _test(once, places))
                 hits = np.concatenate(([0], np.cumsum(hit)))
                 hashes, offsets = words.windows(window)
                 per_text = np.diff(offsets)
