@@ -95,7 +95,7 @@ def tagger():
         a, b, c, d = rng.integers(0, 10, (4, 4))
         number = f"+1 ({a[0]}{a[1]}{a[2]}) 555-{''.join(map(str, b))}"
         other = [f"{c[0]}.{c[1]}", f"in {''.join(map(str, d))}", f"w{c[0]}@mail{d[0]}.example.com"][i % 3]
-        texts.append(" ".join([*words(i, 5), number, *words(i + 1, 5), other, *words(i + 2, 4)]))
+        texts.append(" ".join([*words(i, 1 + i % 17), number, *words(i + 1, 5), other, *words(i + 2, 4)]))
     return train_tagger(texts)
 
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 #: Id after each document's last token.
 END_ID = 0
 #: Different words an encoder keeps before it starts anew (some 200 bytes each).
-MAX_WORDS = 1_100_000
+MAX_WORDS = 450_000
 #: Characters encoded between two looks at that bound.
 GROUP_CHARS = 4_000_000
 

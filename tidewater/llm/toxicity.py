@@ -34,7 +34,7 @@ REJECT_FROM = 0.7
 #: beyond what the luckiest of all words would show by chance.
 LEAST_SHARE = 0.8
 SURPLUS = 1.0
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 200_000
 
 _WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
