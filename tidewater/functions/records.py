@@ -54,9 +54,12 @@ def json_object_candidates(text: str | Column, schema: str | StructType = ORDER_
     once, then ``single_object`` of it, so each payload is parsed once.
     """
     schema_ddl = schema if isinstance(schema, str) else schema.simpleString()
-    return F.from_json(
-        F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{_ddl_to_struct_body(schema_ddl)}>>"
+    parsed = F.from_json(
+        F.concat(F.lit("["), _col(text), F.lit("]")),
+        f"array<struct<{_ddl_to_struct_body(schema_ddl)}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    return F.when(_col(text).rlike(r"\}\s*$"), parsed)  # else the text could close the array itself
 
 
 def single_object(candidates: str | Column) -> Column:

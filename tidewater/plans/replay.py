@@ -53,13 +53,11 @@ class Replay:
         return parts
 
     def by_position(self) -> list[DataFrame]:
-        """The first half of the dump's rows, in file order, then the rest."""
-        indexed = self.dump.select(*ENVELOPE_COLUMNS, F.col("_metadata.row_index").alias("_row"))
-        half = self.dump.count() // 2
-        return [
-            indexed.where(F.col("_row") < half).drop("_row"),
-            indexed.where(F.col("_row") >= half).drop("_row"),
-        ]
+        """The first half of each of the dump's files, in file order, then the rest."""
+        file, row = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        sizes = self.dump.select(file).groupBy("_file").agg((F.count("*") / 2).cast("long").alias("_half"))
+        indexed = self.dump.select(*ENVELOPE_COLUMNS, file, row).join(sizes, "_file")
+        return [indexed.where(half).select(*ENVELOPE_COLUMNS) for half in ("_row < _half", "_row >= _half")]
 
     def feed(self, part: DataFrame) -> None:
         """Append one part to the topic."""

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.workspace import list_names, make_dirs, touch
@@ -30,9 +30,11 @@ ENVELOPE_SCHEMA = (
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 RECORD_ID = ["topic", "partition", "offset"]
 
-# Offsets of records published to a FileTopic: the publish sequence number
-# takes the bits above this shift, Spark's per-task row id the bits below.
-_SEQ_SHIFT = 48
+# Bits of a FileTopic's offsets that tell the tasks of one publish apart; the
+# rows of a task count up above them, from where the last publish ended.
+_TASK_BITS = 20
+# Bits of Spark's row ids below the task number.
+_ROW_BITS = 33
 
 
 def distinct_records(
@@ -73,29 +75,25 @@ def distinct_records(
 class FileTopic:
     """A topic kept as Parquet files in the record envelope.
 
-    ``path`` is a folder every executor can reach. ``glob`` narrows reading to
-    matching file names, which lets one dump file in a folder of other tables
-    be read as a topic.
+    ``path`` is a folder every executor can reach. A topic that is
+    ``read_only`` is only read, so its path may also be a pattern.
     """
 
     spark: SparkSession
     path: str
     name: str = "topic"
     partitions: int = 1
-    glob: str | None = None
+    read_only: bool = False
     _ready: bool = field(default=False, repr=False)
 
     def _ensure(self) -> None:
-        if not self._ready and self.glob is None:
+        if not self._ready and not self.read_only:
             make_dirs(self.spark, self.path)
             make_dirs(self.spark, f"{self.path}/_publishes")
             self._ready = True
 
     def _reader(self, reader, fail_on_data_loss: bool):
-        reader = reader.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
-        return reader
+        return reader.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
 
     def read_stream(self, fail_on_data_loss: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
         """Subscribe from the earliest record.
@@ -135,13 +133,12 @@ class FileTopic:
         ``timestamp`` column the record time is the publish time.
         """
         self._ensure()
-        seq = len(list_names(self.spark, f"{self.path}/_publishes"))
+        ended = [int(name) for name in list_names(self.spark, f"{self.path}/_publishes")]
         key_col = F.lit(None).cast("binary") if key is None else _as_col(key).cast("binary")
         value_col = _as_col(value).cast("binary")
         row_id = F.monotonically_increasing_id()
-        offset = F.when(
-            row_id < F.lit(1 << _SEQ_SHIFT), row_id + F.lit(seq << _SEQ_SHIFT)
-        ).otherwise(F.raise_error(F.lit("too many write tasks for one publish")))
+        task, row = F.shiftright(row_id, _ROW_BITS), row_id.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+        offset = F.lit(max(ended, default=0)) + F.shiftleft(row, _TASK_BITS) + task
         part = F.when(
             key_col.isNotNull(), F.pmod(F.xxhash64(key_col), F.lit(self.partitions))
         ).otherwise(F.pmod(F.spark_partition_id(), F.lit(self.partitions)))
@@ -155,8 +152,10 @@ class FileTopic:
             ts.cast("timestamp").alias("timestamp"),
             F.lit(0 if timestamp is not None else 1).alias("timestampType"),
         )
-        out.write.mode("append").parquet(self.path)
-        touch(self.spark, f"{self.path}/_publishes/{seq:08d}")
+        seen = Observation()
+        out.observe(seen, F.max("offset").alias("last")).write.mode("append").parquet(self.path)
+        if (last := seen.get["last"]) is not None:
+            touch(self.spark, f"{self.path}/_publishes/{last + 1:020d}")
 
 
 def _as_col(c: str | Column) -> Column:
@@ -211,5 +210,8 @@ class KafkaTopic:
 
 
 def dump_topic(spark: SparkSession, folder: str, table: str) -> FileTopic:
-    """A topic dump stored as ``<folder>/<table>.parquet``, read as a topic."""
-    return FileTopic(spark, folder, name=table, glob=f"{table}.parquet")
+    """A topic dump stored as ``<folder>/<table>.parquet``, a file or a folder of files, read as a topic.
+
+    The path is given as a pattern because a stream accepts no single file.
+    """
+    return FileTopic(spark, f"{folder}/{table}.parque[t]", name=table, read_only=True)

@@ -30,14 +30,14 @@ def _await(query: StreamingQuery, timeout_s: float | None) -> None:
         raise err
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float | None = 1800) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, in as many batches as the source allows, then stop."""
     query = writer.trigger(availableNow=True).start()
     _await(query, timeout_s)
     return query
 
 
-def run_once(writer: DataStreamWriter, timeout_s: float | None = 1800) -> StreamingQuery:
+def run_once(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Run exactly one micro-batch over what is available, then stop.
 
     Unlike ``run_available`` this ends even when a stateful operator with
@@ -52,7 +52,7 @@ def run_past_timeout(
     writer: DataStreamWriter,
     timeout_s: float,
     trigger_s: float = 1.0,
-    limit_s: float = 1800,
+    limit_s: float | None = None,
 ) -> StreamingQuery:
     """Process what is available, then keep running until a batch starts more
     than ``timeout_s`` after the last batch with data, so that keys silent that
@@ -70,7 +70,7 @@ def run_past_timeout(
                 raise err
             if _idle_past(query.recentProgress, timeout_s):
                 break
-            if time.time() - started > limit_s:
+            if limit_s is not None and time.time() - started > limit_s:
                 raise TimeoutError("query did not pass its timeout in time")
             time.sleep(trigger_s / 4)
     finally:
@@ -85,11 +85,18 @@ def _field(progress, name):
 
 
 def _idle_past(progress: list, timeout_s: float) -> bool:
-    """Whether a completed batch started ``timeout_s`` after the last one with data."""
+    """Whether a completed batch started ``timeout_s`` after the last one with data ended.
+
+    Timers are set while a batch runs, so they count from its end at the latest.
+    """
     if not progress:
         return False
     stamps = [_iso_to_epoch(_field(p, "timestamp")) for p in progress]
-    with_data = [t for p, t in zip(progress, stamps) if int(_field(p, "numInputRows")) > 0]
+    with_data = [
+        t + (_field(p, "durationMs") or {}).get("triggerExecution", 0) / 1000
+        for p, t in zip(progress, stamps)
+        if int(_field(p, "numInputRows")) > 0
+    ]
     last_data = max(with_data) if with_data else stamps[0]
     return any(t > last_data + timeout_s for t in stamps)
 
@@ -100,7 +107,7 @@ def _iso_to_epoch(stamp: str) -> float:
     return datetime.fromisoformat(stamp.replace("Z", "+00:00")).timestamp()
 
 
-def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = 1800) -> None:
+def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait for every query to end; on the first failure stop all and raise it."""
     pending = list(queries)
     deadline = None if timeout_s is None else time.time() + timeout_s
