@@ -3,8 +3,9 @@
 Patterns find the regular forms. A character-level tagger, trained on what the
 patterns find in a sample and on variants of it, adds forms that they miss,
 such as phone numbers without a country code. It reads overlapping windows
-around every character that such data cannot do without (a digit or an @);
-each character takes its tag from the window in which it is most central.
+around every character that such data cannot do without (a digit or an @).
+Where windows disagree, the longest span stands, since a window's edge can only
+cut one short.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ def train_tagger(texts: list[str], seed: int = 3, steps: int = TRAINING_STEPS) -
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """The tagger's spans in each text, all windows read together and reconciled by character."""
+    """The tagger's spans in each text, all windows read together and the longest of overlapping spans kept."""
     starts = [windows_of(text) for text in texts]
     total = sum(map(len, starts))
     if not total:
@@ -126,17 +127,17 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             at += 1
     tags = np.concatenate([tagger.decode(chars[i : i + 2000]) for i in range(0, total, 2000)])
     out, at = [], 0
-    quarter = (WINDOW - STRIDE) // 2
     for text, own in zip(texts, starts, strict=True):
-        final, known = np.zeros(len(text) + 1, np.int64), set(own)
+        found = set()
         for start in own:
-            low = quarter if start - STRIDE in known else 0
-            high = WINDOW - quarter if start + STRIDE in known else WINDOW
-            part = tags[at][low : min(high, len(text) - start)]
-            final[start + low : start + low + len(part)] = part
+            edges = np.flatnonzero(np.diff(tags[at], prepend=0, append=0))  # the last is where a span ends
+            found |= {(KINDS[tags[at][a] - 1], start + int(a), min(start + int(b), len(text))) for a, b in pairwise(edges) if tags[at][a]}
             at += 1
-        edges = np.flatnonzero(np.diff(final, prepend=0))  # the last is where a span ends: final has a 0 after the text
-        out.append([(KINDS[final[a] - 1], int(a), int(b)) for a, b in pairwise(edges) if final[a]])
+        chosen: list[Span] = []
+        for span in sorted(found, key=lambda s: (s[1] - s[2], s[1], s[0])):
+            if all(span[2] <= a or span[1] >= b for _, a, b in chosen):
+                chosen.append(span)
+        out.append(sorted(chosen, key=lambda s: s[1]))
     return out
 
 
