@@ -3,16 +3,13 @@
 from tidewater.functions.records import (
     ORDER_FIELDS,
     ORDER_SCHEMA,
-    decode_key_value,
     decode_orders,
     decode_readings,
     decode_text,
-    decode_value,
     encode_json,
     encode_key_value,
     encode_number,
     event_time,
-    flatten_struct,
     json_object_candidates,
     parse_json_object,
     single_object,
@@ -23,16 +20,13 @@ from tidewater.functions.records import (
 __all__ = [
     "ORDER_FIELDS",
     "ORDER_SCHEMA",
-    "decode_key_value",
     "decode_orders",
     "decode_readings",
     "decode_text",
-    "decode_value",
     "encode_json",
     "encode_key_value",
     "encode_number",
     "event_time",
-    "flatten_struct",
     "json_object_candidates",
     "parse_json_object",
     "single_object",

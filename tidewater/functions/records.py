@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 # The fields of a stock order, in the order they are encoded.
 ORDER_SCHEMA = "stockName string, numberOfShares int, orderType string"
@@ -27,16 +27,6 @@ def decode_text(c: str | Column) -> Column:
     return _col(c).cast("string")
 
 
-def decode_value(records: DataFrame, name: str = "value") -> DataFrame:
-    """Project a record stream to its payload, read as one text column."""
-    return records.select(decode_text("value").alias(name))
-
-
-def decode_key_value(records: DataFrame) -> DataFrame:
-    """Project a record stream to its key and payload as text columns."""
-    return records.select(decode_text("key").alias("key"), decode_text("value").alias("value"))
-
-
 def event_time(records: DataFrame, name: str, *keep: str | Column) -> DataFrame:
     """Expose the record timestamp as a named event-time column.
 
@@ -50,22 +40,34 @@ def json_object_candidates(text: str | Column, schema: str | StructType = ORDER_
     """Text parsed as the only element of a JSON array of ``schema`` structs.
 
     Wrapping the text in brackets makes the parser reject trailing content
-    (a second object, stray text) that it would otherwise ignore. Select this
-    once, then ``single_object`` of it, so each payload is parsed once.
+    (a second object, stray text) that it would otherwise ignore. Text fields
+    are read as variants, which still know whether the value was a JSON
+    string. Select this once, then ``single_object`` of it, so each payload is
+    parsed once.
     """
-    schema_ddl = schema if isinstance(schema, str) else schema.simpleString()
+    typed = [
+        StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType)
+        for f in _fields(schema)
+    ]
     parsed = F.from_json(
         F.concat(F.lit("["), _col(text), F.lit("]")),
-        f"array<struct<{_ddl_to_struct_body(schema_ddl)}>>",
+        ArrayType(StructType(typed)),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     return F.when(_col(text).rlike(r"\}\s*$"), parsed)  # else the text could close the array itself
 
 
-def single_object(candidates: str | Column) -> Column:
+def single_object(candidates: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:
     """The parsed struct when the text held exactly one JSON object, else null."""
     c = _col(candidates)
-    return F.when(F.size(c) == 1, c.getItem(0))
+    one = c.getItem(0)
+    values = []
+    for f in _fields(schema):
+        value = one.getField(f.name)
+        if isinstance(f.dataType, StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        values.append(value.alias(f.name))
+    return F.when((F.size(c) == 1) & one.isNotNull(), F.struct(*values))
 
 
 def parse_json_object(text: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:
@@ -73,28 +75,17 @@ def parse_json_object(text: str | Column, schema: str | StructType = ORDER_SCHEM
 
     Field names match case-sensitively; missing fields are null and extra ones
     ignored. A field of the wrong type (a quoted number, a fraction or an
-    out-of-range integer for an ``int``) nulls only itself. Anything but one
+    out-of-range integer for an ``int``, anything but a JSON string for a
+    ``string``) nulls only itself. Anything but one
     complete object (malformed or truncated text, two objects, trailing
     text, an array, a bare literal, the empty string or null) yields a null
     struct, which flattens to all-null fields with the row kept.
     """
-    return single_object(json_object_candidates(text, schema))
-
-
-def _ddl_to_struct_body(ddl: str) -> str:
-    """``a string, b int`` -> ``a:string,b:int`` (struct<...> body)."""
-    if ddl.startswith("struct<") and ddl.endswith(">"):
-        return ddl[len("struct<"):-1]
-    parts = []
-    for field in ddl.split(","):
-        name, dtype = field.strip().split(None, 1)
-        parts.append(f"{name}:{dtype.strip()}")
-    return ",".join(parts)
+    return single_object(json_object_candidates(text, schema), schema)
 
 
-def flatten_struct(df: DataFrame, struct_col: str, *keep: str | Column) -> DataFrame:
-    """Lift a struct's fields to top-level columns, keeping other columns after them."""
-    return df.select(f"{struct_col}.*", *keep)
+def _fields(schema: str | StructType) -> list[StructField]:
+    return (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
 
 
 def decode_orders(records: DataFrame, time_name: str | None = "stockInputTime", *keep: str) -> DataFrame:
@@ -119,9 +110,11 @@ def parse_reading(text: str | Column, default: float = 0.0) -> Column:
     """
     raw = _col(text)
     number = raw.try_cast("double")
+    # Spark's cast also reads other spellings of these two, and hexadecimal numbers.
+    foreign = raw.rlike("(?i)[nx]") & ~raw.rlike(r"^\s*[+-]?(NaN|Infinity)\s*$")
     return (
         F.when(raw.isNull(), F.lit(default))
-        .when(number.isNull(), F.raise_error(F.concat(F.lit("reading is not a number: "), raw)))
+        .when(number.isNull() | foreign, F.raise_error(F.concat(F.lit("reading is not a number: "), raw)))
         .otherwise(number)
     )
 

@@ -125,22 +125,23 @@ def status_fold(
     Returns a streaming DataFrame ``key, numOfReadings, total, avg, status``
     to be written in update mode. ``timeout`` is processing time; ``None``
     disables the OFF transition. NaN and infinite readings carry into the
-    total and the mean, as in plain addition.
+    total and the mean, as in plain addition. Keys pass through Python as
+    bytes, so those that are not valid UTF-8 stay as they are.
     """
-    partial = readings.select(key, value).mapInPandas(
-        _pre_aggregate(key, value), f"{key} string, n bigint, total double, nan boolean"
+    partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInPandas(
+        _pre_aggregate(key, value), f"{key} binary, n bigint, total double, nan boolean"
     )
     timeout_ms = None if timeout is None else duration_ms(timeout)
     folded = partial.groupBy(key).applyInPandasWithState(
         _fold(key, timeout_ms),
-        f"{key} string, numOfReadings bigint, total double, nan boolean, status string",
+        f"{key} binary, numOfReadings bigint, total double, nan boolean, status string",
         "numOfReadings bigint, total double, nan boolean, status string",
         "update",
         GroupStateTimeout.NoTimeout if timeout_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
     )
     total = F.when(F.col("nan"), F.lit(float("nan"))).otherwise(F.col("total"))
     return folded.select(
-        key,
+        F.col(key).cast("string").alias(key),
         "numOfReadings",
         total.alias("total"),
         (total / F.col("numOfReadings")).alias("avg"),

@@ -86,27 +86,33 @@ SELECT deviceId, readingTime AS silentFrom, nxt AS silentTo,
 FROM ordered WHERE date_diff('microsecond', readingTime, nxt) > 600000000"""
 
 
-def readings(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """``deviceId, kwh`` rows of a meter topic, one per record."""
-    return decode_readings(distinct_records(records) if dedupe else records)
+def readings(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
+    """``deviceId, kwh`` rows of a meter topic, one per record.
+
+    ``horizon`` bounds the de-duplication state (see ``distinct_records``).
+    """
+    return decode_readings(distinct_records(records, horizon=horizon) if dedupe else records)
 
 
-def device_status(records: DataFrame, timeout: str | None = TIMEOUT, dedupe: bool = True) -> DataFrame:
+def device_status(
+    records: DataFrame, timeout: str | None = TIMEOUT, dedupe: bool = True, horizon: str | None = None
+) -> DataFrame:
     """The status changelog ``deviceId, numOfReadings, total, avg, status``."""
-    return status_fold(readings(records, dedupe), "deviceId", "kwh", timeout)
+    return status_fold(readings(records, dedupe, horizon), "deviceId", "kwh", timeout)
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATUS_SCHEMA, keys=("deviceId",))
 
 
-def status_writer(records: DataFrame, sink, checkpoint: str, timeout: str | None = TIMEOUT, dedupe: bool = True):
+def status_writer(records: DataFrame, sink, checkpoint: str, timeout: str | None = TIMEOUT, dedupe: bool = True,
+                  horizon: str | None = None):
     """Update-mode writer of the status changelog into a ``foreachBatch`` sink.
 
     ``dedupe=False`` suits a source that never repeats a record id (Kafka).
     """
     return (
-        device_status(records, timeout, dedupe)
+        device_status(records, timeout, dedupe, horizon)
         .writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
@@ -257,10 +263,10 @@ def device_status_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_status(messages: DataFrame) -> DataFrame:
-    """Latest message per key of a status topic, decoded."""
+    """Latest message per key of a status topic, decoded; offsets, unlike clocks, never step back."""
     fields = "numOfReadings bigint, total double, avg double, status string"
     latest = messages.groupBy(F.col("key").cast("string").alias("deviceId")).agg(
-        F.max_by(F.col("value").cast("string"), F.struct("timestamp", "offset")).alias("value")
+        F.max_by(F.col("value").cast("string"), "offset").alias("value")
     )
     return latest.select("deviceId", F.from_json("value", fields).alias("s")).select("deviceId", "s.*")
 

@@ -45,14 +45,19 @@ UNION ALL
 SELECT 'join', CAST(count(*) AS BIGINT) FROM orders_decoded o JOIN company_sheet c ON o.stockName = c.companyName"""
 
 
-def orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """``stockName, numberOfShares, orderType, stockInputTime`` per order record."""
-    return decode_orders(distinct_records(records) if dedupe else records)
+def orders(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
+    """``stockName, numberOfShares, orderType, stockInputTime`` per order record.
+
+    ``horizon`` bounds the de-duplication state (see ``distinct_records``).
+    """
+    return decode_orders(distinct_records(records, horizon=horizon) if dedupe else records)
 
 
-def listed_orders(records: DataFrame, companies: DataFrame, dedupe: bool = True) -> DataFrame:
+def listed_orders(
+    records: DataFrame, companies: DataFrame, dedupe: bool = True, horizon: str | None = None
+) -> DataFrame:
     """Orders joined with the company list: ``companyName, numberOfShares, orderType``."""
-    decoded = orders(records, dedupe).select("stockName", "numberOfShares", "orderType")
+    decoded = orders(records, dedupe, horizon).select("stockName", "numberOfShares", "orderType")
     return join_static(decoded, companies.select("companyName"), "stockName", "companyName")
 
 
@@ -106,7 +111,7 @@ def company_csv(spark: SparkSession, sf_dir: str, run: str) -> DataFrame:
     """The company sheet written as CSV with a header, then read back as strings."""
     path = f"{run}/companies.csv"
     write_csv(read_table(spark, sf_dir, "company_sheet"), path)
-    return read_csv(spark, path)
+    return read_csv(spark, path, multiline=True)  # names may hold line ends
 
 
 def company_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,14 +32,15 @@ SIXTEEN = utc(2026, 3, 2, 16)
 NOON = utc(2026, 3, 2, 12)
 
 
-def word_counts(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def word_counts(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
     """Lifetime count per exact word of a word-topic stream.
 
     Nothing is trimmed, split, case-folded or normalised; null is a word of
     its own. ``dedupe`` keeps one row per record id, for sources that can
-    repeat records (topic dumps); a Kafka topic does not need it.
+    repeat records (topic dumps); a Kafka topic does not need it. ``horizon``
+    bounds the state this takes (see ``distinct_records``).
     """
-    recs = distinct_records(records) if dedupe else records
+    recs = distinct_records(records, horizon=horizon) if dedupe else records
     return running_count(recs.select(decode_text("value").alias("word")), "word")
 
 
@@ -48,7 +49,7 @@ def count_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def word_count_writer(records: DataFrame, table: KeyedTable, checkpoint: str, echo: bool = False,
-                      dedupe: bool = True):
+                      dedupe: bool = True, horizon: str | None = None):
     """The streaming writer of the job: update mode, upsert per batch, checkpointed.
 
     Pass ``dedupe=False`` for a source that never repeats a record id (Kafka),
@@ -56,7 +57,7 @@ def word_count_writer(records: DataFrame, table: KeyedTable, checkpoint: str, ec
     """
     sinks = [upsert_into(table)] + ([print_written(table, truncate=False)] if echo else [])
     return (
-        word_counts(records, dedupe)
+        word_counts(records, dedupe, horizon)
         .writeStream.outputMode("update")
         .foreachBatch(tee(*sinks) if len(sinks) > 1 else sinks[0])
         .option("checkpointLocation", checkpoint)
@@ -72,6 +73,7 @@ def run_word_count(
     table_name: str = "wordcount",
     fail_on_data_loss: bool = True,
     dedupe: bool = True,
+    horizon: str | None = None,
 ) -> KeyedTable:
     """Ensure the result table, then count everything available on ``source``.
 
@@ -81,7 +83,7 @@ def run_word_count(
     table = count_table(spark, table_path)
     table.ensure(namespace, table_name)
     stream = source.read_stream(fail_on_data_loss=fail_on_data_loss)
-    run_available(word_count_writer(stream, table, checkpoint, dedupe=dedupe))
+    run_available(word_count_writer(stream, table, checkpoint, dedupe=dedupe, horizon=horizon))
     return table
 
 
@@ -205,20 +207,22 @@ def count_table_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def foreach_row_writer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts delivered through a row writer on the executors, one
-    file per partition and batch; per word, the count it received last."""
+    file per partition and batch; per word, the count it received last. Words
+    are written as base64, which keeps bytes that are not valid UTF-8."""
     run, replay = _scenario(spark, sf_dir, "foreach_row_writer")
     out = f"{run}/rows"
     for part in replay.by_time(EIGHT, SIXTEEN):
         replay.feed(part)
         run_available(
             word_counts(replay.stream())
+            .withColumn("word", F.base64(F.col("word").cast("binary")))
             .writeStream.outputMode("update")
             .foreach(JsonLinesRowWriter(out))
             .option("checkpointLocation", f"{run}/checkpoint")
         )
     rows = spark.read.schema("word string, count bigint, epoch bigint").json(out)
     latest = rows.groupBy("word").agg(F.max_by("count", F.struct("epoch", "count")).alias("count"))
-    return latest.select("word", "count")
+    return latest.select(F.unbase64("word").cast("string").alias("word"), "count")
 
 
 def word_publish_and_count(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,11 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
 }
+# Read for a field with nothing in it, which is null; a quoted empty value is an
+# empty text. Spark takes both for null unless this differs from the empty text.
+_NO_VALUE = "\u0001"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,8 +42,9 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
     Column names come from the header and every column is a string: no type
     is inferred. Blank lines give no row; a later line equal to the header is
-    data. ``multiline`` allows quoted values spanning lines, at the cost of
+    data. A field without anything in it is null, a quoted empty one an empty
+    text. ``multiline`` allows quoted values spanning lines, at the cost of
     reading each file in one task.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+    reader = spark.read.options(**_CSV_OPTIONS, nullValue=_NO_VALUE, inferSchema="false")
     return reader.option("multiLine", str(multiline).lower()).csv(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import sys
 import uuid
 from collections.abc import Callable
@@ -87,11 +88,12 @@ class JsonLinesRowWriter:
     ``process`` for every row and ``close`` with any error. Every attempt
     writes a file of its own, so a retried task adds rows rather than
     replacing any: delivery is at least once. The folder is opened through
-    Arrow's file systems, so it may be local, HDFS or an object store.
+    Arrow's file systems, so it may be local, HDFS or an object store. Text
+    must be valid UTF-8; pass other bytes as base64.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+        self.folder = re.sub("^s3[an]://", "s3://", folder.rstrip("/"))  # Hadoop's names for S3
         self._out = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:

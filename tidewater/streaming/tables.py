@@ -58,9 +58,11 @@ class BatchTable:
     path: str
     schema: str | StructType
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows as a new attempt; readers use the latest completed one."""
-        df.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={_attempt()}")
+    def write_batch(self, df: DataFrame, batch_id: int) -> str:
+        """Write one batch's rows as a new attempt, and name it; readers use the latest completed one."""
+        attempt = _attempt()
+        df.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        return attempt
 
     def with_batch_id(self) -> StructType:
         return StructType(list(_schema(self.schema, self.spark).fields) + [StructField("batch_id", LongType())])
@@ -95,29 +97,50 @@ class KeyedTable(BatchTable):
     """A table with a primary key, kept current by per-batch upserts."""
 
     keys: tuple[str, ...] = ("word",)
+    versions: str | None = None  # the catalog's table of all versions, once ensured
 
     def ensure(self, namespace: str | None = None, name: str | None = None) -> None:
         """Create the namespace and table if absent; an existing table is left as it is.
 
-        The table is registered in the session catalog over its folder, so it
-        can also be queried by name (``MSCK REPAIR TABLE`` picks up new
-        batches). Ensuring twice is the same as once.
+        Once ensured, the current rows can be queried by name: ``name`` is a view
+        of the latest row of every key over the table ``<name>_versions``, to
+        which each batch is added as a partition when it is complete. Ensuring
+        twice is the same as once.
         """
         if namespace:
             ns_path = self.path.rsplit("/", 1)[0]
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{ns_path}'")
         if namespace and name:
-            if self.batches():
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{self.path}'"
-                )
-            else:
-                fields = list(self.with_batch_id().fields) + [StructField("attempt", StringType())]
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet "
-                    f"PARTITIONED BY (batch_id, attempt) LOCATION '{self.path}'"
-                )
+            self.versions = f"`{namespace}`.`{name}_versions`"
+            fields = list(self.with_batch_id().fields) + [StructField("attempt", StringType())]
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.versions} ({cols}) USING parquet "
+                f"PARTITIONED BY (batch_id, attempt) LOCATION '{self.path}'"
+            )
+            for batch_id, attempt in self.batches().items():
+                self._add_version(batch_id, attempt)
+            keys = ", ".join(f"`{k}`" for k in self.keys)
+            names = [f.name for f in _schema(self.schema, self.spark).fields]
+            values = ", ".join(f"`{n}`" for n in names if n not in self.keys)
+            columns = ", ".join(f"`{n}`" if n in self.keys else f"latest.`{n}`" for n in names)
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{name}` AS SELECT {columns} FROM ("
+                f"SELECT {keys}, max_by(struct({values}), struct(batch_id, attempt)) AS latest "
+                f"FROM {self.versions} GROUP BY {keys})"
+            )
+
+    def _add_version(self, batch_id: int, attempt: str) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.versions} ADD IF NOT EXISTS PARTITION (batch_id={batch_id}, attempt='{attempt}') "
+            f"LOCATION '{self.path}/batch_id={batch_id}/attempt={attempt}'"
+        )
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> str:
+        attempt = super().write_batch(df, batch_id)
+        if self.versions:
+            self._add_version(batch_id, attempt)
+        return attempt
 
     def load_base(self, existing: DataFrame) -> None:
         """Load the rows of an existing keyed table as the base version."""
