@@ -28,6 +28,7 @@ def word_totals(spark, path):
         word_count.word_count_replay,
         word_count.word_publish_and_count,
         word_count.foreach_row_writer,
+        word_count.word_count_client_write,
     ],
 )
 def test_word_counts_equal_batch_counts(spark, data_root, folder, job):
@@ -48,6 +49,7 @@ def test_count_table_upsert_keeps_untouched_rows(spark, data_root, folder):
     expected = totals.unionByName(untouched).collect()
     assert as_multiset(word_count.count_table_upsert(spark, path).collect()) == as_multiset(expected)
     assert as_multiset(word_count.count_table_read(spark, path).collect()) == as_multiset(expected)
+    assert as_multiset(word_count.keyed_table_compact(spark, path).collect()) == as_multiset(expected)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -1,7 +1,7 @@
 """Operators: running aggregates, the keyed status fold and joins."""
 
 from tidewater.operators.aggregates import running_count, running_stats, status_struct
-from tidewater.operators.joins import interval_join, join_static
+from tidewater.operators.joins import interval_join, join_static, latest_before
 from tidewater.operators.silence import silent_spans
 from tidewater.operators.status import duration_ms, status_fold
 
@@ -9,6 +9,7 @@ __all__ = [
     "duration_ms",
     "interval_join",
     "join_static",
+    "latest_before",
     "running_count",
     "running_stats",
     "silent_spans",

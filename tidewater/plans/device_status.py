@@ -24,7 +24,7 @@ from tidewater.operators.aggregates import running_stats, status_struct
 from tidewater.operators.silence import silent_spans
 from tidewater.operators.status import duration_ms, status_fold
 from tidewater.plans.replay import Replay, utc
-from tidewater.plans.sql_text import READINGS_CTE
+from tidewater.plans.sql_text import READING_KWH, READINGS_CTE
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import run_available, run_once, run_past_timeout, tee
@@ -34,6 +34,7 @@ from tidewater.workspace import run_folder
 
 STATUS_SCHEMA = "deviceId string, numOfReadings bigint, total double, avg double, status string"
 STATS_SCHEMA = "deviceId string, numOfReadings bigint, total double, avg double"
+USAGE_SCHEMA = "deviceId string, hour timestamp, readings bigint, total double"
 TIMEOUT = "10 seconds"
 # Boundaries of the scripted runs: noon, and 18:00 UTC for the timeout runs.
 NOON = utc(2026, 3, 2, 12)
@@ -76,6 +77,11 @@ SELECT CAST(0 AS BIGINT) AS batch_id, deviceId, n AS numOfReadings, t AS total,
 UNION ALL
 SELECT CAST(1 AS BIGINT), deviceId, n, t, t / n, 'ON' FROM lifetime WHERE later"""
 
+# DuckDB statement: each device's readings and energy per hour, a reading sent twice counted once.
+HOURLY_USAGE_SQL = f"""SELECT decode(key) AS deviceId, date_trunc('hour', "timestamp") AS hour,
+       count(*) AS readings, sum({READING_KWH}) AS total
+FROM (SELECT DISTINCT key, value, "timestamp" FROM meter_feed) GROUP BY 1, 2"""
+
 # DuckDB statement: readings further apart than 10 minutes, per device.
 SILENT_SPANS_SQL = f"""WITH {READINGS_CTE},
 ordered AS (SELECT deviceId, readingTime,
@@ -278,3 +284,38 @@ def device_silent_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     meter = distinct_records(read_table(spark, sf_dir, "meter_feed"), columns=["key", "timestamp"])
     events = meter.select(decode_text("key").alias("deviceId"), F.col("timestamp").alias("readingTime"))
     return silent_spans(events, "deviceId", "readingTime", gap="10 minutes")
+
+
+def hourly_usage(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """``deviceId, hour, readings, total`` of a meter topic, per UTC clock hour.
+
+    Records that agree in key, value and time are one reading that was sent
+    or stored more than once. ``horizon`` bounds the state this takes, as in
+    ``distinct_records``; without it no record is ever too late.
+    """
+    reading = ["key", "value", "timestamp"]
+    once = records.select(*reading)
+    if horizon is None:
+        once = once.dropDuplicates(reading)
+    else:
+        once = once.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(reading)
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("readingTime") / 3_600_000_000) * 3600)
+    return (
+        decode_readings(once, time_name="readingTime")
+        .groupBy("deviceId", hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.sum("kwh").alias("total"))
+    )
+
+
+def device_hourly_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each device's energy use per clock hour, kept in a table by device and hour."""
+    run = run_folder(spark, "device_hourly_usage")
+    table = KeyedTable(spark, f"{run}/usage", USAGE_SCHEMA, keys=("deviceId", "hour"))
+    replay = Replay(spark, sf_dir, "meter_feed", run, copy=False)
+    run_available(
+        hourly_usage(replay.stream())
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert_into(table))
+        .option("checkpointLocation", f"{run}/checkpoint")
+    )
+    return table.current()

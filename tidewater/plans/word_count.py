@@ -21,8 +21,8 @@ from tidewater.plans.replay import Replay, utc
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import run_available, tee
-from tidewater.streaming.sinks import JsonLinesRowWriter, print_written, upsert_into
-from tidewater.streaming.tables import KeyedTable
+from tidewater.streaming.sinks import ClientRowWriter, JsonLinesRowWriter, print_written, upsert_into
+from tidewater.streaming.tables import BatchTable, KeyedTable
 from tidewater.workspace import path_exists, run_folder, touch
 
 COUNT_SCHEMA = "word string, count bigint"
@@ -153,7 +153,6 @@ def word_count_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_count_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch, the words it changed with their new lifetime counts."""
     from tidewater.streaming.sinks import to_table
-    from tidewater.streaming.tables import BatchTable
 
     run, replay = _scenario(spark, sf_dir, "word_count_changelog")
     log = BatchTable(spark, f"{run}/changelog", COUNT_SCHEMA)
@@ -205,6 +204,34 @@ def count_table_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _upsert_three_batches(spark, sf_dir, "count_table_read").current()
 
 
+def keyed_table_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert three batches into the saved counts, compacting after the second
+    and the third; every row then stored is a word's only one."""
+    run = run_folder(spark, "keyed_table_compact")
+    table = _seeded_table(spark, sf_dir, run)
+    replay = Replay(spark, sf_dir, "word_feed", run)
+    for number, part in enumerate(replay.by_time(EIGHT, SIXTEEN)):
+        replay.feed(part)
+        run_available(word_count_writer(replay.stream(), table, f"{run}/checkpoint"))
+        if number:
+            table.compact()
+    return table.stored().select("word", "count")
+
+
+def word_count_by_name(spark: SparkSession, sf_dir: str, namespace: str | None = None) -> DataFrame:
+    """What a reader who knows only the table's name sees after each of three batches."""
+    run, replay = _scenario(spark, sf_dir, "word_count_by_name")
+    namespace = namespace or f"wc_{run[-12:]}"
+    table = count_table(spark, f"{run}/wordcount/counts")
+    table.ensure(namespace, "wordcount")
+    seen = BatchTable(spark, f"{run}/seen", COUNT_SCHEMA)
+    for number, part in enumerate(replay.by_time(EIGHT, SIXTEEN)):
+        replay.feed(part)
+        run_available(word_count_writer(replay.stream(), table, f"{run}/checkpoint"))
+        seen.write_batch(spark.table(f"`{namespace}`.`wordcount`"), number)
+    return seen.read().select("batch_id", "word", "count")
+
+
 def foreach_row_writer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts delivered through a row writer on the executors, one
     file per partition and batch; per word, the count it received last. Words
@@ -220,7 +247,67 @@ def foreach_row_writer(spark: SparkSession, sf_dir: str) -> DataFrame:
             .foreach(JsonLinesRowWriter(out))
             .option("checkpointLocation", f"{run}/checkpoint")
         )
-    rows = spark.read.schema("word string, count bigint, epoch bigint").json(out)
+    return _latest_written(spark, out)
+
+
+def _file_client(folder: str, failing_batch: int):
+    """A client factory for a store kept as files, where the newest write of a word counts.
+
+    One write of ``failing_batch`` fails, the first time only (an outage).
+    """
+
+    class FileClient:
+        def __init__(self, partition_id: int, batch_id: int):
+            self.batch_id = batch_id
+            self.rows = JsonLinesRowWriter(f"{folder}/rows")
+            self.rows.open(partition_id, batch_id)
+
+        def write(self, row) -> None:
+            if self.batch_id == failing_batch:
+                from pyarrow import fs
+
+                store, root = fs.FileSystem.from_uri(folder)
+                if store.get_file_info(f"{root}/failed-once").type == fs.FileType.NotFound:
+                    store.open_output_stream(f"{root}/failed-once").close()
+                    raise RuntimeError("the store refused a write")
+            self.rows.process(row)
+
+        def close(self, error) -> None:
+            self.rows.close(error)
+
+    return FileClient
+
+
+def word_count_client_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running counts written through a caller's client on the executors. A
+    write of the second batch fails; the job restarts on its checkpoint and
+    the store ends as if nothing had happened."""
+    run, replay = _scenario(spark, sf_dir, "word_count_client_write")
+    client = _file_client(f"{run}/store", failing_batch=1)
+
+    def writer():
+        return (
+            word_counts(replay.stream())
+            .withColumn("word", F.base64(F.col("word").cast("binary")))
+            .writeStream.outputMode("update")
+            .foreach(ClientRowWriter(client))
+            .option("checkpointLocation", f"{run}/checkpoint")
+        )
+
+    for part in replay.by_time(EIGHT, SIXTEEN):
+        replay.feed(part)
+        try:
+            run_available(writer())
+        except Exception as err:
+            if "the store refused a write" not in str(err):
+                raise
+            run_available(writer())
+    return _latest_written(spark, f"{run}/store/rows")
+
+
+def _latest_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The count written last for each word, from files of base64 words per batch."""
+    rows = spark.read.schema("word string, count bigint, epoch bigint").json(folder)
     latest = rows.groupBy("word").agg(F.max_by("count", F.struct("epoch", "count")).alias("count"))
     return latest.select(F.unbase64("word").cast("string").alias("word"), "count")
 
@@ -240,7 +327,6 @@ def topic_stream_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the topic from the earliest offset, envelope untouched."""
     from tidewater.sources.topics import ENVELOPE_SCHEMA, dump_topic
     from tidewater.streaming.sinks import to_table
-    from tidewater.streaming.tables import BatchTable
 
     run = run_folder(spark, "topic_stream_read")
     records = BatchTable(spark, f"{run}/records", ENVELOPE_SCHEMA)

@@ -116,3 +116,30 @@ class JsonLinesRowWriter:
             self._out = None
         if error is not None:
             log.warning("row writer closed with error: %s", error)
+
+
+class ClientRowWriter:
+    """Write rows through the caller's own client, for stores that Spark has no connector for.
+
+    ``connect(partition_id, batch_id)`` runs on the executors, once per
+    partition and batch, and returns a client with ``write(row)`` and
+    ``close(error)``. Every client that was opened is closed, with the error
+    if a write failed and with ``None`` otherwise. A batch that failed is
+    delivered again, so writes should replace what an earlier try left.
+    """
+
+    def __init__(self, connect: Callable[[int, int], object]):
+        self.connect = connect
+        self._client = None
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self._client = self.connect(partition_id, epoch_id)
+        return True
+
+    def process(self, row: Row) -> None:
+        self._client.write(row)
+
+    def close(self, error: BaseException | None) -> None:
+        if self._client is not None:
+            client, self._client = self._client, None
+            client.close(error)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.workspace import glob_names
+from tidewater.workspace import glob_names, list_names
 
 BASE_VERSION = -1
 
@@ -39,10 +39,21 @@ def _attempt() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def _completed(spark: SparkSession, pattern: str, first: str, second: str) -> dict[int, str]:
-    """``{first value: latest second value}`` over folders ``first=*/second=*`` holding ``_SUCCESS``."""
+def _completed(spark: SparkSession, path: str, first: str, after: int | None = None,
+               upto: int | None = None) -> dict[int, str]:
+    """``{number: latest attempt}`` over folders ``<first>=<number>/attempt=*`` holding ``_SUCCESS``.
+
+    Only the folders of numbers in ``(after, upto]`` are looked into.
+    """
+    chosen = f"{first}=*"
+    if after is not None or upto is not None:
+        numbers = [int(n.split("=", 1)[1]) for n in list_names(spark, path) if n.startswith(f"{first}=")]
+        numbers = [n for n in numbers if (after is None or n > after) and (upto is None or n <= upto)]
+        if not numbers:
+            return {}
+        chosen = first + "={" + ",".join(map(str, numbers)) + "}"
     latest: dict[int, str] = {}
-    for parts in glob_names(spark, f"{pattern}/{first}=*/{second}=*/_SUCCESS", 3):
+    for parts in glob_names(spark, f"{path}/{chosen}/attempt=*/_SUCCESS", 3):
         number = int(parts[0].split("=", 1)[1])
         attempt = parts[1].split("=", 1)[1]
         if attempt > latest.get(number, ""):
@@ -67,20 +78,16 @@ class BatchTable:
     def with_batch_id(self) -> StructType:
         return StructType(list(_schema(self.schema, self.spark).fields) + [StructField("batch_id", LongType())])
 
-    def batches(self) -> dict[int, str]:
-        """Completed batches and the attempt that counts for each."""
-        return _completed(self.spark, self.path, "batch_id", "attempt")
+    def batches(self, after: int | None = None, upto: int | None = None) -> dict[int, str]:
+        """Completed batches in ``(after, upto]`` and the attempt that counts for each."""
+        return _completed(self.spark, self.path, "batch_id", after, upto)
 
     def read(self, after: int | None = None, upto: int | None = None,
              schema: str | StructType | None = None) -> DataFrame:
         """Rows of the counted attempt of every batch in ``(after, upto]``, with their ``batch_id``."""
         base = _schema(schema or self.schema, self.spark)
         full = StructType(list(base.fields) + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
-        chosen = {
-            b: a
-            for b, a in self.batches().items()
-            if (after is None or b > after) and (upto is None or b <= upto)
-        }
+        chosen = self.batches(after, upto)
         if not chosen:
             return self.spark.createDataFrame([], full).drop("attempt")
         paths = [f"{self.path}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
@@ -118,7 +125,10 @@ class KeyedTable(BatchTable):
                 f"CREATE TABLE IF NOT EXISTS {self.versions} ({cols}) USING parquet "
                 f"PARTITIONED BY (batch_id, attempt) LOCATION '{self.path}'"
             )
-            for batch_id, attempt in self.batches().items():
+            base = self.latest_snapshot()
+            if base is not None:
+                self._add_version(*base, folder=self._snapshot_path(*base))
+            for batch_id, attempt in self.batches(after=base and base[0]).items():
                 self._add_version(batch_id, attempt)
             keys = ", ".join(f"`{k}`" for k in self.keys)
             names = [f.name for f in _schema(self.schema, self.spark).fields]
@@ -130,12 +140,15 @@ class KeyedTable(BatchTable):
                 f"FROM {self.versions} GROUP BY {keys})"
             )
 
-    def _add_version(self, batch_id: int, attempt: str) -> None:
+    def _add_version(self, batch_id: int, attempt: str, folder: str | None = None) -> None:
         self.spark.sql(
             f"ALTER TABLE {self.versions} ADD IF NOT EXISTS PARTITION (batch_id={batch_id}, attempt='{attempt}') "
-            f"LOCATION '{self.path}/batch_id={batch_id}/attempt={attempt}'"
+            f"LOCATION '{folder or f'{self.path}/batch_id={batch_id}/attempt={attempt}'}'"
         )
 
+    def _snapshot_path(self, upto: int, attempt: str) -> str:
+        return f"{self.path}/_snapshots/upto={upto}/attempt={attempt}"
+
     def write_batch(self, df: DataFrame, batch_id: int) -> str:
         attempt = super().write_batch(df, batch_id)
         if self.versions:
@@ -150,52 +163,59 @@ class KeyedTable(BatchTable):
         """Replace the rows of the keys in ``df``; other keys keep their rows."""
         self.write_batch(df, batch_id)
 
+    def stored(self, schema: str | StructType | None = None, upto: int | None = None) -> DataFrame:
+        """Every version that readers still look at, with its ``batch_id``.
+
+        These are the latest complete snapshot (see ``compact``) and the
+        batches written after it; older batches are neither listed nor read.
+        Right after a compaction this is one row per key.
+        """
+        columns = _schema(schema or self.schema, self.spark)
+        snapshot = self.latest_snapshot(upto)
+        versions = self.read(after=snapshot and snapshot[0], upto=upto, schema=schema)
+        if snapshot is None:
+            return versions
+        base = self.spark.read.schema(columns).parquet(self._snapshot_path(*snapshot))
+        return base.withColumn("batch_id", F.lit(snapshot[0]).cast("bigint")).unionByName(versions)
+
     def current(self, schema: str | StructType | None = None, upto: int | None = None) -> DataFrame:
         """The latest row of every key (as of batch ``upto``, when given).
 
-        One aggregation over the latest complete snapshot (see ``compact``)
-        and the batches written after it; older batches are not read at all.
-        Spark reduces each task's versions of a key before the shuffle.
+        One aggregation over the stored versions. Spark reduces each task's
+        versions of a key before the shuffle.
         """
         names = [f.name for f in _schema(schema or self.schema, self.spark).fields]
         values = [n for n in names if n not in self.keys]
-        snapshot = self.latest_snapshot()
-        versions = self.read(after=None if snapshot is None else snapshot[0], upto=upto, schema=schema)
-        if snapshot is not None:
-            upto_id, attempt = snapshot
-            base = self.spark.read.schema(_schema(schema or self.schema, self.spark)).parquet(
-                f"{self.path}/_snapshots/upto={upto_id}/attempt={attempt}"
-            )
-            versions = base.select(*names, F.lit(upto_id).cast("bigint").alias("batch_id")).unionByName(
-                versions.select(*names, "batch_id")
-            )
-        latest = versions.groupBy(*self.keys).agg(
+        latest = self.stored(schema, upto).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
         )
         return latest.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*names)
 
-    def latest_snapshot(self) -> tuple[int, str] | None:
-        """``(upto, attempt)`` of the newest snapshot that finished writing, if any."""
-        done = _completed(self.spark, f"{self.path}/_snapshots", "upto", "attempt")
-        if not done:
-            return None
-        upto = max(done)
-        return upto, done[upto]
+    def latest_snapshot(self, upto: int | None = None) -> tuple[int, str] | None:
+        """``(last batch covered, attempt)`` of the newest complete snapshot (of batches up to ``upto``), if any."""
+        done = _completed(self.spark, f"{self.path}/_snapshots", "upto", upto=upto)
+        return max(done.items(), default=None)
 
     def compact(self) -> int | None:
-        """Write the current rows as a snapshot covering every batch written so far.
+        """Write the current rows as one base version that replaces every batch written so far.
 
-        Later reads start from the snapshot and skip the batches it covers,
-        so reading costs one pass over the keys plus the newer batches. A
-        snapshot only counts once complete; older versions are left in place
-        for a retention job to remove.
+        Later reads, also those by name, start from it and skip the batches it
+        covers, so reading costs one pass over the keys plus the newer
+        batches. It only counts once complete; the files of older versions are
+        left in place for a retention job to remove.
         """
-        ids = self.batches()
-        if not ids:
-            return None
-        upto = max(ids)
         latest = self.latest_snapshot()
-        if latest is not None and latest[0] >= upto:
-            return latest[0]
-        self.current(upto=upto).write.parquet(f"{self.path}/_snapshots/upto={upto}/attempt={_attempt()}")
+        newer = self.batches(after=latest and latest[0])
+        if not newer:
+            return latest and latest[0]
+        upto, attempt = max(newer), _attempt()
+        self.current(upto=upto).write.parquet(self._snapshot_path(upto, attempt))
+        if self.versions:
+            replaced = [dict(part.split("=", 1) for part in row[0].split("/"))
+                        for row in self.spark.sql(f"SHOW PARTITIONS {self.versions}").collect()]
+            self._add_version(upto, attempt, folder=self._snapshot_path(upto, attempt))
+            for old in replaced:
+                if int(old["batch_id"]) <= upto:
+                    self.spark.sql(f"ALTER TABLE {self.versions} DROP IF EXISTS PARTITION "
+                                   f"(batch_id={old['batch_id']}, attempt='{old['attempt']}')")
         return upto
