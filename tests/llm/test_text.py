@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, words
-from tidewater.llm.language import identify_languages, learn_dictionaries, predicted_languages
+from tidewater.llm.language import DICTIONARY_BYTES, identify_languages, learn_dictionaries, predicted_languages
 from tidewater.llm.pages import extract_main_text, lines_of, shared_lines
 from tidewater.llm.personal_data import all_spans, mask, mask_personal_data, pattern_spans, train_tagger
 from tidewater.llm.tagger import Tagger
@@ -19,6 +19,16 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_a_rare_language_leaves_the_others_their_dictionaries(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.col("doc_id") % 5 == 0
+    rare = [(-1, "hei maailma", "fi"), (-2, "12 34", "zxx")]  # made up for the test
+    dictionaries = learn_dictionaries(docs.where(~held_out).unionByName(spark.createDataFrame(rare, docs.schema)))
+    assert {lang: len(raw) for lang, raw in dictionaries.items()} == {"fi": 11} | dict.fromkeys(("de", "en", "es", "fr"), DICTIONARY_BYTES)
+    found = identify_languages(docs.where(held_out), dictionaries).join(docs.select("doc_id", "lang"), "doc_id").where("lang is not null")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
 def test_language_of_odd_texts(spark):
     docs = documents(spark, odd_texts() + [(50, "12 34 !")])
     got = {r.doc_id: r for r in identify_languages(docs, learn_dictionaries(docs)).collect()}

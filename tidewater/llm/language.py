@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.tables import read_table
 
-#: Labelled documents read for each language, and bytes of them in its dictionary.
-SAMPLE_DOCUMENTS = 300
+#: Labelled documents that a language's dictionary is filled from, and its size in bytes.
+SAMPLE_DOCUMENTS = 3000
 DICTIONARY_BYTES = 60_000
 #: Texts are compressed in pieces, so that a long one leans on the dictionary to its end.
 PIECE_BYTES = 4000
@@ -41,23 +41,29 @@ def _letters(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """Raw text for each value of ``lang``, from a bounded sample of ``labelled`` (doc_id, text, lang)."""
+    """Raw text for each value of ``lang``, from a bounded sample of ``labelled`` (doc_id, text, lang).
+
+    A language with little text has a short dictionary, one without letters none.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
     chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS)
     share = DICTIONARY_BYTES // 15  # so that no document fills a dictionary
     texts = labelled.select("doc_id", F.substring("text", 1, share).alias("text")).where("text is not null")
+    texts = texts.join(F.broadcast(chosen), "doc_id")
+    before = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("place")) - F.length("text")
     found: dict[str, list[bytes]] = defaultdict(list)
-    for row in texts.join(F.broadcast(chosen), "doc_id").orderBy("lang", "place").collect():
+    # Twice the size, since only letters are kept.
+    for row in texts.withColumn("before", before).where(F.col("before") < 2 * DICTIONARY_BYTES).orderBy("lang", "place").collect():
         found[row.lang].append(_letters(row.text))
-    size = min([DICTIONARY_BYTES, *(sum(map(len, texts)) for texts in found.values())])
-    return {lang: b" ".join(texts)[:size] for lang, texts in found.items()}
+    dictionaries = {lang: b" ".join(filter(None, texts))[:DICTIONARY_BYTES] for lang, texts in found.items()}
+    return {lang: raw for lang, raw in dictionaries.items() if raw}
 
 
 class LanguageClassifier:
     def __init__(self, dictionaries: dict[str, bytes]) -> None:
         self._compressors = {}
-        for lang, raw in sorted(dictionaries.items()):
+        for lang, raw in sorted(dictionaries.items(), key=lambda d: (-len(d[1]), d[0])):  # the best known language wins a tie
             data = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             data.precompute_compress(compression_params=_SETTINGS)
             self._compressors[lang] = zstandard.ZstdCompressor(dict_data=data, compression_params=_SETTINGS)
