@@ -137,6 +137,13 @@ def test_page_text(spark):
     assert (got[10], got[11], got[12]) == ("", "", "just text <here>")
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='layout with-sidebar'", "div id=page class=no-header", "div class='widget'"])
+def test_an_article_stays_whatever_is_around_it(wrapper):
+    page = f"<{wrapper}><nav>Menu</nav><article><p class=share>Share<p>Story<ol class=comments><li><article>Reader</article></ol></article>"
+    page += f"<div class=sidebar><article>Teaser</article></div></{wrapper.split()[0]}>"
+    assert [x.text for x in lines_of(page) if not x.set_apart] == ["Story"]
+
+
 def test_unmarked_pages_lose_their_common_lines(spark):
     rows = [(i, f"http://h.example/{i}", f"<div>Welcome</div><div>Text {i}</div><div>Good bye</div>") for i in range(3)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
