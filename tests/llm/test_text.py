@@ -150,6 +150,18 @@ def test_unmarked_pages_lose_their_common_lines(spark):
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["Text 0", "Text 1", "Text 2"]
 
 
+@pytest.mark.parametrize("order", ["aaab", "baaa", "aaa", "baab", "aabb"])
+def test_copies_of_unmarked_pages_keep_their_text(spark, order):
+    story = {"a": "The river rose over night", "b": "A bakery opens in the old mill"}  # made up for the test
+    page = "<div>Welcome</div><div>{}</div><div>{}</div>"
+    rows = [(i, f"http://h.example/{i}", page.format(story[c], "" if i % 2 else i)) for i, c in enumerate(order)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert all(story[c] in got[i] for i, c in enumerate(order))
+    if len(set(order)) > 1:
+        assert not any("Welcome" in text for text in got.values())
+
+
 def test_shared_lines():
     assert shared_lines(["a", "b", "c", "a"], ["b", "a", "c", "a"]) in ({0, 2, 3}, {1, 2, 3})
     assert lines_of("") == []
