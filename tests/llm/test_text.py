@@ -9,7 +9,7 @@ from tidewater.llm.language import DICTIONARY_BYTES, identify_languages, learn_d
 from tidewater.llm.pages import extract_main_text, lines_of, shared_lines
 from tidewater.llm.personal_data import all_spans, mask, mask_personal_data, pattern_spans, train_tagger
 from tidewater.llm.tagger import Tagger
-from tidewater.llm.toxicity import Lexicon, document_toxicity, learn, score_toxicity
+from tidewater.llm.toxicity import REJECT_FROM, Lexicon, document_toxicity, learn, score_toxicity
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -57,6 +57,26 @@ def test_lexicon_finds_all_words_one_edit_away():
                 assert lexicon.find(word) == want, (word, term)
 
 
+def test_short_terms_are_found_misspelt():
+    for term in ("scum", "idiot"):
+        lexicon = Lexicon([term], innocent=["sum"])
+        for at in range(len(term)):
+            for word in (term[:at] + term[at + 1 :], term[:at] + "x" + term[at + 1 :], term[:at] + "x" + term[at:], term + "x"):
+                assert lexicon.find(word) == int(word != "sum"), word
+
+
+def test_texts_with_misspelt_terms_only_are_toxic(spark):
+    # All texts are made up for the test; no term is misspelt in those that are learned from.
+    terms = ["idiot", "trash", "loser", "scum", "worthless"]
+    texts = [" ".join([*words(i, 20), *(terms[i // 4 % 5 :][:2] if i % 4 == 0 else ["oser"]), *words(i + 1000, 20)]) for i in range(400)]
+    docs = documents(spark, texts)
+    model = learn(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert model.lexicon.terms == set(terms)
+    tried = documents(spark, ["you idoit idot, trsh and scumm", "worthles losr, worthlesss scun", "oser oser oser oser", "a plain text"])
+    got = {r.doc_id: r.toxicity >= REJECT_FROM for r in score_toxicity(tried, model).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -28,7 +28,9 @@ LEXICON_TERMS = 1000
 #: Words on either side of a find that make up its context.
 CONTEXT_WORDS = 10
 #: Shorter terms are only found as they are: too many words are one edit away.
-FUZZY_LENGTH = 6
+FUZZY_LENGTH = 4
+#: A misspelt find counts as this much of a direct one, since it may be another word.
+MISSPELT_SHARE = 0.5
 REJECT_FROM = 0.7
 #: Share of its uses that a term must have in toxic documents, and the evidence for it (a log likelihood ratio)
 #: beyond what the luckiest of all words would show by chance.
@@ -38,7 +40,7 @@ _KNOWN_WORDS = 200_000
 
 _WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-_NAMES = ["direct", "misspelt", "quoted", "most"]
+_NAMES = ["abusive", "quoted", "most"]
 _FEATURES = ", ".join(f"{name} double" for name in _NAMES)
 _OPENING, _CLOSING = '"“«„', '"”»“'
 
@@ -60,14 +62,16 @@ class Lexicon:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
-        self._heads = {t[:3] for t in fuzzy}  # one edit leaves a term's first or last three letters alone
-        self._tails = {t[-3:] for t in fuzzy}
+        self._heads = {t[: min(3, len(t) // 2)] for t in fuzzy}  # one edit leaves a term's first or last letters alone
+        self._tails = {t[-min(3, len(t) // 2) :] for t in fuzzy}
 
     def find(self, word: str) -> int:
         """2: a term; 1: a misspelt one; 0: neither."""
         if word in self.terms:
             return 2
-        if len(word) < FUZZY_LENGTH - 1 or word in self._innocent or not (word[:3] in self._heads or word[-3:] in self._tails):
+        if len(word) < FUZZY_LENGTH - 1 or word in self._innocent:
+            return 0
+        if not any(word[:n] in self._heads or word[-n:] in self._tails for n in (2, 3)):
             return 0
         return int(self._near(self._trie, word, {(0, 0)}))
 
@@ -105,32 +109,30 @@ class _Finds(dict):
 
 
 class Scanner:
-    """Features of a text: direct, misspelt and quoted finds, and the densest context."""
+    """Features of a text: abusive and quoted finds, and the densest context."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._finds = _Finds(lexicon)
 
-    def features(self, text: str | None) -> tuple[float, float, float, float]:
+    def features(self, text: str | None) -> tuple[float, float, float]:
         words = words_of(text or "")
         found = np.fromiter(map(self._finds.__getitem__, words), np.int8, len(words))
         if not found.any():
-            return 0.0, 0.0, 0.0, 0.0
+            return 0.0, 0.0, 0.0
         places = [m.span() for m in _WORD.finditer(text)]
         kinds = [k for k, word in zip(found, words, strict=True) if word]
         hits = [i for i, kind in enumerate(kinds) if kind]
-        direct = misspelt = quoted = most = 0
+        weights = [(0, MISSPELT_SHARE, 1)[k] for k in kinds]
+        abusive = quoted = most = 0
         for i in hits:
             before = text[places[max(0, i - CONTEXT_WORDS)][0] : places[i][0]]
             after = text[places[i][1] : places[min(len(places) - 1, i + CONTEXT_WORDS)][1]]
-            near = sum(1 for k in kinds[max(0, i - CONTEXT_WORDS) : i + CONTEXT_WORDS + 1] if k)
             if _is_quoted(before, after):
                 quoted += 1
-            elif kinds[i] == 2:
-                direct += 1
-                most = max(most, near)
             else:
-                misspelt += 1
-        return float(np.log1p(direct)), float(np.log1p(misspelt)), float(np.log1p(quoted)), float(np.log1p(most))
+                abusive += weights[i]
+                most = max(most, sum(weights[max(0, i - CONTEXT_WORDS) : i + CONTEXT_WORDS + 1]))
+        return float(np.log1p(abusive)), float(np.log1p(quoted)), float(np.log1p(most))
 
 
 def _is_quoted(before: str, after: str) -> bool:
@@ -178,7 +180,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     innocent = [r.word for r in words.where("clean > 0").select("word").mapInArrow(_misspelt(terms), "word string").collect()]
     lexicon = Lexicon(terms, innocent)
     rows = texts.mapInArrow(_features(lexicon, "toxic"), f"toxic int, {_FEATURES}").collect()
-    table = np.array([tuple(r) for r in rows], float).reshape(-1, 5)
+    table = np.array([tuple(r) for r in rows], float).reshape(-1, 4)
     return ToxicityModel(lexicon, _fit(table[:, 1:], table[:, 0] > 0))
 
 
@@ -200,7 +202,7 @@ def _features(lexicon: Lexicon, key: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(lexicon)
         for batch in batches:
-            found = np.array([scanner.features(t.as_py()) for t in batch["text"]]).reshape(-1, 4)
+            found = np.array([scanner.features(t.as_py()) for t in batch["text"]]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch[key], *map(pa.array, found.T.copy())], [key, *_NAMES])
 
     return run
@@ -225,7 +227,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(model.lexicon)
         for batch in batches:
-            found = np.array([scanner.features(t.as_py()) for t in batch["text"]]).reshape(-1, 4)
+            found = np.array([scanner.features(t.as_py()) for t in batch["text"]]).reshape(-1, 3)
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             columns["toxicity"] = pa.array(model.scores(found))
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
