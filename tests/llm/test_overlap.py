@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and benchmark overlap against brute-force versions."""
 
+import math
 import re
 from collections import defaultdict
 
@@ -64,6 +65,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, percent, block):
     assert all(r.n_shingles in sizes[r.doc_id] for r in got)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_signatures_hardly_ever_reject_a_pair_at_the_limit(similarity):
+    n, agree = nd.BANDS * nd.ROWS, similarity + (1 - similarity) / 4
+    least = (0.25 + 0.75 * (similarity - nd.ESTIMATE_SLACK)) * n
+    assert sum(math.comb(n, k) * agree**k * (1 - agree) ** (n - k) for k in range(math.ceil(least))) < 1e-6
+
+
 def test_near_duplicates_of_nothing(spark):
     assert nd.near_duplicates(documents(spark, [])).count() == 0
 

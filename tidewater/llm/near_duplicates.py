@@ -29,8 +29,8 @@ from tidewater.llm.words import hash_words, mix, slices
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5
-#: Signatures may differ from the true similarity by this much (four standard deviations).
-ESTIMATE_SLACK = 0.15
+#: Signatures may differ from the true similarity by this much, which fewer than one pair in a million exceeds.
+ESTIMATE_SLACK = 0.25
 #: Documents of a bucket, and shingles of a group, in one block.
 BUCKET_BLOCK = 1000
 GROUP_BLOCK = 600_000
