@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, words
+from tidewater.llm import personal_data
 from tidewater.llm.language import DICTIONARY_BYTES, identify_languages, learn_dictionaries, predicted_languages
 from tidewater.llm.pages import extract_main_text, lines_of, shared_lines
 from tidewater.llm.personal_data import all_spans, mask, mask_personal_data, pattern_spans, train_tagger
@@ -136,6 +137,12 @@ def test_tagger_adds_what_patterns_miss(tagger):
     assert [text[a:b] for _, a, b in spans] == ["(017) 555-7713"]
 
 
+def test_copies_count_once_in_the_taggers_sample(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "train_tagger", sorted)
+    texts = [f"call {i}" for i in range(5)]
+    assert personal_data.learn_personal_data(documents(spark, texts * 20), limit=5) == texts
+
+
 def test_masking(spark, tagger):
     assert mask("to a@b.c now", [("email", 3, 8), ("email", 5, 8)]) == "to [email] now"
     docs = documents(spark, [*odd_texts(), (90, "from 10.0.0.1 on")])

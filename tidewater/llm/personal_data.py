@@ -166,10 +166,12 @@ def all_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[S
 
 
 def learn_personal_data(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Tagger:
-    """A tagger trained on the digits and @ in at most ``limit`` documents, those with the lowest hash."""
+    """A tagger trained on the digits and @ in at most ``limit`` different texts, those with the lowest hash."""
     around = F.expr(r"regexp_extract_all(text, '(?s).{0,48}[0-9@].{0,80}', 0)")
-    found = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("place"), F.slice(around, 1, 20).alias("parts"))
-    rows = found.orderBy("place").limit(limit).collect()
+    found = docs.where(F.col("text").rlike("[0-9@]")).withColumn("place", F.xxhash64("text"))
+    chosen = found.select("place").distinct().orderBy("place").limit(limit)
+    found = found.join(F.broadcast(chosen), "place").select("place", F.slice(around, 1, 20).alias("parts"))
+    rows = found.groupBy("place").agg(F.first("parts").alias("parts")).orderBy("place").collect()
     return train_tagger([part for row in rows for part in row.parts])
 
 
