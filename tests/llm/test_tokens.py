@@ -24,7 +24,6 @@ def tokenizer_json():
 
 def direct(tokenizer_json, text):
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.tables import read_table, store
+from tidewater.llm.tables import read_table, store, with_ids
 from tidewater.llm.words import hash_words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     members = classes.select(F.col("class").alias("doc_id"), "of.n_shingles").join(groups, "doc_id")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
-    texts = docs.select("doc_id", "text").where("text is not null").join(groups, "doc_id")
+    texts = with_ids(docs.select("doc_id", "text"), groups.select("doc_id")).join(groups, "doc_id")
     cells = _in_blocks(texts, "group", blocks)
     links = cells.groupBy("group", "cell").applyInArrow(_link_exactly(percent), "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "class")

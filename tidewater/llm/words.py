@@ -9,7 +9,7 @@ of any length cost the same per word. All arithmetic is modulo 2**64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,10 @@ class Words:
 
     offsets: np.ndarray  # text i has the words offsets[i] to offsets[i + 1]
     hashes: np.ndarray
+    #: All texts' bytes, lower-cased if the words are, and where each word begins and ends in them.
+    data: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
+    start: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    end: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def __post_init__(self) -> None:
         self._sums = _prefix_sums(self.hashes)
@@ -98,15 +102,18 @@ class Words:
         return _run_hashes(self._sums, start, end), offsets
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words ``[^\\x20\\x09-\\x0D]+`` of each text (null: none); ``lower`` folds A-Z."""
+def hash_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Words:
+    """Words ``[^\\x20\\x09-\\x0D]+`` of each text (null: none); ``lower`` folds A-Z.
+
+    ``between`` marks other byte values that separate words.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or bounds[0] == bounds[-1]:
         return Words(np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    is_word = ~_IS_SPACE[data]
+    is_word = ~between[data]
     first = is_word.copy()
     first[1:] &= ~is_word[:-1]
     heads = bounds[:-1][np.diff(bounds) > 0]
@@ -114,8 +121,8 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     last = is_word.copy()
     last[:-1] &= first[1:] | ~is_word[1:]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = _prefix_sums(_BYTE_VALUES[_LOWER[data] if lower else data])
-    return Words(np.searchsorted(start, bounds), _run_hashes(sums, start, end))
+    data = _LOWER[data] if lower else data
+    return Words(np.searchsorted(start, bounds), _run_hashes(_prefix_sums(_BYTE_VALUES[data]), start, end), data, start, end)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
