@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import as_multiset
 from tidewater.functions import parse_json_object
 from tidewater.plans import word_count
-from tidewater.sources.topics import FileTopic
+from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import _idle_past
 from tidewater.workspace import run_folder, touch
 
@@ -38,6 +38,24 @@ def test_offsets_go_on_after_very_many_publishes(spark):
     assert min(o for o in offsets if o > first) >= 1 << 60
 
 
+def test_a_publish_that_dies_or_overlaps_never_shares_offsets(spark, monkeypatch):
+    topic = FileTopic(spark, run_folder(spark, "topic"))
+    rows = spark.range(50).select(F.col("id").cast("string").alias("value")).repartition(3)
+
+    def die(*_):
+        raise OSError("stopped before the marker was written")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr("tidewater.sources.topics.touch", die)
+        topic.publish(rows, key=None)
+    begun = [topic._reserve(), topic._reserve()]  # two more publishes that have not ended
+    topic.publish(rows, key=None)
+    topic.publish(rows.limit(0), key=None)
+    topic.publish(rows, key=None)
+    assert distinct_records(topic.read()).count() == topic.read().count() == 150
+    assert not set(begun) & {r.offset for r in topic.read().collect()}
+
+
 # Made-up payloads, each malformed in its own way.
 @pytest.mark.parametrize("text", ['{"stockName":"a"}]', '{"stockName":"a"}] x', "{'stockName':'a'}", '{"stockName":"a","x":NaN}', '{"stockName":"a"} {}'])
 def test_payloads_that_are_not_one_object(spark, text):

@@ -33,6 +33,14 @@ PAYLOADS = [
     ('{"stockName":"a"} {"stockName":"b"}', (None, None, None)),
     ('{"stockName":"a"} trailing', (None, None, None)),
     ('[{"stockName":"a"}]', (None, None, None)),
+    ('{"stockName":"a"}]junk}', (None, None, None)),
+    ('{"stockName":"a"}],[{"x":1}', (None, None, None)),
+    ('{"stockName":"a"},{"end of payload":1}]}', (None, None, None)),
+    ('{"stockName":"a"},', (None, None, None)),
+    ('{"stockName":"a"},{"stockName":"b"}', (None, None, None)),
+    ('{"stockName":"a","end of payload":5}', ("a", None, None)),
+    ("5", (None, None, None)),
+    ("{}", (None, None, None)),
 ]
 
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
 # The fields of a stock order, in the order they are encoded.
 ORDER_SCHEMA = "stockName string, numberOfShares int, orderType string"
 ORDER_FIELDS = ["stockName", "numberOfShares", "orderType"]
 
+# Name of the field that marks the end of a payload while it is parsed.
+_END = "end of payload"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,10 +40,11 @@ def event_time(records: DataFrame, name: str, *keep: str | Column) -> DataFrame:
 
 
 def json_object_candidates(text: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:
-    """Text parsed as the only element of a JSON array of ``schema`` structs.
+    """Text parsed as the first of two elements of a JSON array of ``schema`` structs.
 
-    Wrapping the text in brackets makes the parser reject trailing content
-    (a second object, stray text) that it would otherwise ignore. Text fields
+    The second element carries a hash of the text. It only comes back, in
+    second place, if the text is exactly one JSON value: a second object, or
+    text that closes the array itself, would move it or cut it off. Text fields
     are read as variants, which still know whether the value was a JSON
     string. Select this once, then ``single_object`` of it, so each payload is
     parsed once.
@@ -49,25 +53,27 @@ def json_object_candidates(text: str | Column, schema: str | StructType = ORDER_
         StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType)
         for f in _fields(schema)
     ]
+    end = F.xxhash64(_col(text))
     parsed = F.from_json(
-        F.concat(F.lit("["), _col(text), F.lit("]")),
-        ArrayType(StructType(typed)),
+        F.concat(F.lit("["), _col(text), F.lit(f',{{"{_END}":'), end.cast("string"), F.lit("}]")),
+        ArrayType(StructType([*typed, StructField(_END, LongType())])),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(_col(text).rlike(r"\}\s*$"), parsed)  # else the text could close the array itself
+    return F.struct(parsed.alias("found"), end.alias("end"))
 
 
 def single_object(candidates: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:
     """The parsed struct when the text held exactly one JSON object, else null."""
-    c = _col(candidates)
-    one = c.getItem(0)
+    found = _col(candidates).getField("found")
+    one = found.getItem(0)
     values = []
     for f in _fields(schema):
         value = one.getField(f.name)
         if isinstance(f.dataType, StringType):
             value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
         values.append(value.alias(f.name))
-    return F.when((F.size(c) == 1) & one.isNotNull(), F.struct(*values))
+    whole = F.get(found, F.lit(1)).getField(_END) == _col(candidates).getField("end")
+    return F.when((F.size(found) == 2) & one.isNotNull() & whole, F.struct(*values))
 
 
 def parse_json_object(text: str | Column, schema: str | StructType = ORDER_SCHEMA) -> Column:

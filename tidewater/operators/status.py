@@ -7,7 +7,8 @@ processing time is emitted once more as OFF, totals unchanged; its next
 reading turns it ON again and the totals continue. State is kept for every
 key ever seen.
 
-The fold is the only Python in the plan. Before the shuffle to the keyed
+Keys with a timeout need timers, so their fold is Python, the only one in the
+plan. Before the shuffle to the keyed
 state, every task reduces its rows to one partial ``(count, total)`` per key,
 so a key holding a third of all rows still reaches the state operator as at
 most one row per task.
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.operators.aggregates import running_stats
+
 # Functions of this module run inside Python workers on the executors; ship
 # them by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,7 +88,7 @@ def _pre_aggregate(key: str, value: str, compact_rows: int = 200_000):
     return run
 
 
-def _fold(key: str, timeout: int | None):
+def _fold(key: str, timeout: int):
     def run(group_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             n, total, nan, _ = state.get
@@ -103,8 +106,7 @@ def _fold(key: str, timeout: int | None):
         if math.isnan(total):
             nan, total = True, 0.0
         state.update((n, total, nan, "ON"))
-        if timeout is not None:
-            state.setTimeoutDuration(timeout)
+        state.setTimeoutDuration(timeout)
         yield _row(key, group_key[0], n, total, nan, "ON")
 
     return run
@@ -127,17 +129,21 @@ def status_fold(
     disables the OFF transition. NaN and infinite readings carry into the
     total and the mean, as in plain addition. Keys pass through Python as
     bytes, so those that are not valid UTF-8 stay as they are.
+
+    Without a timeout no key needs a timer, and the fold is a native
+    aggregation with no Python in it.
     """
+    if timeout is None:
+        return running_stats(readings, key, value).withColumn("status", F.lit("ON"))
     partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInPandas(
         _pre_aggregate(key, value), f"{key} binary, n bigint, total double, nan boolean"
     )
-    timeout_ms = None if timeout is None else duration_ms(timeout)
     folded = partial.groupBy(key).applyInPandasWithState(
-        _fold(key, timeout_ms),
+        _fold(key, duration_ms(timeout)),
         f"{key} binary, numOfReadings bigint, total double, nan boolean, status string",
         "numOfReadings bigint, total double, nan boolean, status string",
         "update",
-        GroupStateTimeout.NoTimeout if timeout_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
     total = F.when(F.col("nan"), F.lit(float("nan"))).otherwise(F.col("total"))
     return folded.select(

@@ -159,13 +159,13 @@ def lifetime_status_struct(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def device_state_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two batches folded into per-device state; one ON row per device touched
-    per batch, with totals up to that batch. The timeout outlasts the run."""
+    per batch, with totals up to that batch. No device times out."""
     run = run_folder(spark, "device_state_fold")
     log = BatchTable(spark, f"{run}/changelog", STATUS_SCHEMA)
     replay = Replay(spark, sf_dir, "meter_feed", run)
     for part in replay.by_time(NOON):
         replay.feed(part)
-        run_once(status_writer(replay.stream(), to_table(log), f"{run}/checkpoint", timeout="1 hour"))
+        run_once(status_writer(replay.stream(), to_table(log), f"{run}/checkpoint", timeout=None))
     return log.read().select(F.col("batch_id").cast("bigint"), *[c.split()[0] for c in STATUS_SCHEMA.split(", ")])
 
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.workspace import list_names, make_dirs, touch
+from tidewater.workspace import create_new, list_names, make_dirs, touch
 
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -35,6 +35,9 @@ RECORD_ID = ["topic", "partition", "offset"]
 _TASK_BITS = 20
 # Bits of Spark's row ids below the task number.
 _ROW_BITS = 33
+# Offsets kept free for a publish that has not ended (yet).
+_RESERVED = 1 << 50
+_BEGUN = "begun-"
 
 
 def distinct_records(
@@ -129,16 +132,17 @@ class FileTopic:
         ``key`` and ``value`` may be text or bytes; a null key publishes an
         unkeyed record. Keyed records go to the partition their key hashes to,
         so the records of a key keep their order; unkeyed ones are spread by
-        the writing task. Offsets grow with each publish. Without a
+        the writing task. Offsets grow with each publish and are never used
+        twice, also if a publish dies on the way or several run at once. Without a
         ``timestamp`` column the record time is the publish time.
         """
         self._ensure()
-        ended = [int(name) for name in list_names(self.spark, f"{self.path}/_publishes")]
+        first = self._reserve()
         key_col = F.lit(None).cast("binary") if key is None else _as_col(key).cast("binary")
         value_col = _as_col(value).cast("binary")
         row_id = F.monotonically_increasing_id()
         task, row = F.shiftright(row_id, _ROW_BITS), row_id.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-        offset = F.lit(max(ended, default=0)) + F.shiftleft(row, _TASK_BITS) + task
+        offset = F.lit(first) + F.shiftleft(row, _TASK_BITS) + task
         part = F.when(
             key_col.isNotNull(), F.pmod(F.xxhash64(key_col), F.lit(self.partitions))
         ).otherwise(F.pmod(F.spark_partition_id(), F.lit(self.partitions)))
@@ -154,8 +158,21 @@ class FileTopic:
         )
         seen = Observation()
         out.observe(seen, F.max("offset").alias("last")).write.mode("append").parquet(self.path)
-        if (last := seen.get["last"]) is not None:
-            touch(self.spark, f"{self.path}/_publishes/{last + 1:020d}")
+        last = seen.get["last"]
+        touch(self.spark, f"{self.path}/_publishes/{(first if last is None else last) + 1:020d}")
+
+    def _reserve(self) -> int:
+        """The first offset of a new publish, claimed by a file that only one publish can create.
+
+        It follows the last publish's end, or its reserved range if it has not ended.
+        """
+        while True:
+            names = list_names(self.spark, f"{self.path}/_publishes")
+            begun = max((int(n.removeprefix(_BEGUN)) for n in names if n.startswith(_BEGUN)), default=-1)
+            ended = max((int(n) for n in names if not n.startswith(_BEGUN)), default=0)
+            first = ended if ended > begun else begun + _RESERVED
+            if create_new(self.spark, f"{self.path}/_publishes/{_BEGUN}{first:020d}"):
+                return first
 
 
 def _as_col(c: str | Column) -> Column:

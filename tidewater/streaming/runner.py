@@ -12,10 +12,14 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewater.sources.topics import distinct_records
+
 log = logging.getLogger(__name__)
 
 
@@ -102,8 +106,6 @@ def _idle_past(progress: list, timeout_s: float) -> bool:
 
 
 def _iso_to_epoch(stamp: str) -> float:
-    from datetime import datetime
-
     return datetime.fromisoformat(stamp.replace("Z", "+00:00")).timestamp()
 
 
@@ -139,14 +141,18 @@ def start_all(writers: Iterable[DataStreamWriter]) -> list[StreamingQuery]:
     return started
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, summed over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        ops = progress["stateOperators"] if isinstance(progress, dict) else progress.stateOperators
-        for op in ops or []:
-            total += int(op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total
+def dropped_as_late(query: StreamingQuery, records: DataFrame) -> int:
+    """How many of a topic's ``records`` the query's last run dropped as late.
+
+    ``records`` are those that the run read for the first time. Spark's own
+    counter includes every copy of a record; here copies count once.
+    """
+    read = [p for p in query.recentProgress if int(_field(p, "numInputRows")) > 0]
+    watermark = (_field(read[0], "eventTime") or {}).get("watermark") if read else None
+    if watermark is None:
+        return 0
+    late = F.col("timestamp") <= F.lit(datetime.fromisoformat(watermark.replace("Z", "+00:00")))
+    return distinct_records(records, columns=["timestamp"]).where(late).count()
 
 
 def state_rows(query: StreamingQuery) -> list[int]:

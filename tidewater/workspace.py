@@ -12,6 +12,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -74,6 +75,23 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless there is one; whether this call created it.
+
+    File systems that create files atomically (HDFS, a local disk) let only
+    one of several callers succeed.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError as error:
+        if fs.exists(hpath):
+            return False
+        raise error
+    return True
+
+
 def glob_names(spark: SparkSession, pattern: str, depth: int) -> list[list[str]]:
     """Paths matching a glob, each as the names of its last ``depth`` parts.
 
