@@ -1,8 +1,8 @@
 """Find fixed phrases of two to five words in a de Bruijn graph of word runs.
 
-1. A first pass counts single words and neighbouring pairs in a table of hashed
-   counters. These never count too little, so an edge that stays below the
-   least count can be cut before anything is built.
+1. First passes count single words and pairs, then triples of frequent pairs, and
+   so on up to the longest runs, in tables of hashed counters. These never count
+   too little, so what stays below the least count is cut before anything is built.
 2. The runs of five words that are left are the edges of the graph, weighted by
    how often they occur; a run that ends with its piece is shorter. They are
    aggregated once. The count of a shorter phrase is what flows through its
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,23 +56,55 @@ def _read(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, keys, goes_on
 
 
-def _places(keys: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of each word, and of each word with the next one."""
-    mask = np.uint64(counters - 1)
-    return mix(keys) & mask, mix(keys[:-1] * _PAIR + keys[1:]) & mask
+class _Frequent:
+    """Tells which runs of words may reach the least count; ``marks`` has a bit for each counter, for two words, three and so on."""
 
+    def __init__(self, counters: int) -> None:
+        self.counters = counters
+        self.marks: list[Broadcast] = []
 
-def _frequent_places(docs: DataFrame, counters: int, least: int) -> np.ndarray:
-    """One bit for each counter: whether it reached the least count."""
+    def place(self, hashes: np.ndarray) -> np.ndarray:
+        return mix(hashes) & np.uint64(self.counters - 1)
+
+    def passes(self, size: int, hashes: np.ndarray) -> np.ndarray:
+        places = self.place(hashes)
+        return self.marks[size - 2].value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+    def runs(self, keys: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Length of the longest run known as frequent at each word, and where a run one longer than all known sizes may begin."""
+        length, begins = np.ones(len(keys), np.int64), goes_on.copy()
+        for size in range(2, len(self.marks) + 2):
+            begins[begins] = self.passes(size, _joined(keys, size)[begins])
+            length[begins] = size
+            begins = begins & np.append(begins[1:], False)  # both runs inside a longer one are frequent
+        return length, begins
+
+
+def _joined(keys: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words; the last ones are not whole."""
+    found = keys * _PAIR
+    for i in range(1, size):
+        found[:-i] = mix(found[:-i] + keys[i:]) if len(keys) > i else found[:-i]
+    return found
+
+
+def _frequent_places(docs: DataFrame, frequent: _Frequent, least: int) -> Broadcast:
+    """One bit for each counter: whether it reached the least count, for runs one longer than ``frequent`` knows."""
+    size = len(frequent.marks) + 2
+
+    def hashes(part: pa.RecordBatch) -> np.ndarray:
+        _, keys, goes_on = _read(part)
+        if not len(keys):
+            return keys
+        found = _joined(keys, size)[frequent.runs(keys, goes_on)[1]]
+        return np.concatenate((keys, found)) if size == 2 else found
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], TEXT_BYTES):
-                _, keys, goes_on = _read(batch.slice(a, b - a))
-                if not len(keys):
+                places, times = np.unique(frequent.place(hashes(batch.slice(a, b - a))), return_counts=True)
+                if not len(places):
                     continue
-                single, pair = _places(keys, counters)
-                places, times = np.unique(np.concatenate((single, pair[goes_on[:-1]])), return_counts=True)
                 segments = (places // np.uint64(_SEGMENT)).astype(np.int32)
                 starts = np.flatnonzero(np.diff(segments, prepend=-1))
                 ends = np.append(starts[1:], len(places))
@@ -89,21 +122,19 @@ def _frequent_places(docs: DataFrame, counters: int, least: int) -> np.ndarray:
         return pa.table({"segment": table["segment"][:1], "marks": [marks.tobytes()]})
 
     merged = docs.mapInArrow(count, "segment int, places binary, times binary").groupBy("segment").applyInArrow(merge, "segment int, marks binary")
-    filled = np.zeros(counters // 8, np.uint8)
+    filled = np.zeros(frequent.counters // 8, np.uint8)
     for row in merged.toLocalIterator():
         at = row.segment * _SEGMENT // 8
         filled[at : at + len(row.marks)] = np.frombuffer(row.marks, np.uint8)
-    return filled
+    return docs.sparkSession.sparkContext.broadcast(filled)
 
 
 def _edges(docs: DataFrame, least: int, longest: int, max_counters: int) -> DataFrame:
     """Rows of ``words`` (keys) and ``times``: frequent runs; single words, with their text; and per language all words (no keys)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counters = min(max_counters, max(_SEGMENT, 1 << int(size // 64).bit_length()))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_places(docs, counters, least))
-
-    def passes(places: np.ndarray) -> np.ndarray:
-        return frequent.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
+    frequent = _Frequent(min(max_counters, max(_SEGMENT, 1 << int(size // 64).bit_length())))
+    for _ in range(2, longest + 1):
+        frequent.marks.append(_frequent_places(docs, frequent, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,12 +143,7 @@ def _edges(docs: DataFrame, least: int, longest: int, max_counters: int) -> Data
                 words, keys, goes_on = _read(part)
                 if not len(keys):
                     continue
-                single, pair = _places(keys, counters)
-                known = passes(single)
-                goes_on[:-1] &= known[:-1] & known[1:] & passes(pair)
-                length = np.ones(len(keys), np.int64)
-                for _ in range(longest - 1):
-                    length[:-1] = np.where(goes_on[:-1], np.minimum(length[1:] + 1, longest), 1)
+                length, _ = frequent.runs(keys, goes_on)
                 owner = np.repeat(np.arange(len(part)), words.counts())
 
                 start = np.flatnonzero(length > 1)
@@ -126,8 +152,9 @@ def _edges(docs: DataFrame, least: int, longest: int, max_counters: int) -> Data
                     run_keys = np.where(length[start] > i, mix(run_keys) + keys[np.minimum(start + i, len(keys) - 1)], run_keys)
                 _, first, times = np.unique(run_keys, return_index=True, return_counts=True)
                 yield _rows(keys, start[first], length[start[first]], times)
+                known = np.flatnonzero(frequent.passes(2, keys))
                 _, first, times = np.unique(keys[known], return_index=True, return_counts=True)
-                first = np.flatnonzero(known)[first]
+                first = known[first]
                 spelt = [words.data[i:j].tobytes().decode() for i, j in zip(words.start[first], words.end[first], strict=True)]
                 yield _rows(keys, first, np.ones(len(first), np.int64), times, spelt, part["lang"].take(pa.array(owner[first])))
                 counts = pa.table({"lang": part["lang"], "n": words.counts()}).group_by("lang").aggregate([("n", "sum")])
