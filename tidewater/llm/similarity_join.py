@@ -92,7 +92,12 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _first_tokens(docs: DataFrame, percent: int) -> DataFrame:
-    """The tokens of each set of which any other set that is similar enough has at least one among its own."""
+    """(doc_id, token, room): the tokens of each set of which any similar set has at least one among its own.
+
+    ``room`` falls with the token's place in the order of all tokens. If it is
+    the first one that two similar sets share, the room of each is at least
+    ``percent`` times the other's size, since all they share comes after it.
+    """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +113,13 @@ def _first_tokens(docs: DataFrame, percent: int) -> DataFrame:
                 needed = np.where(sizes > 0, sizes + percent * sizes // -100 + 1, 0)
                 starts = np.cumsum(sizes) - sizes
                 offsets = np.append(0, np.cumsum(needed))
-                first = tokens[np.repeat(starts - offsets[:-1], needed) + np.arange(offsets[-1])]
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(first.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), lists], ["doc_id", "tokens"])
+                place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], needed)
+                row = np.repeat(np.arange(len(sets)), needed)
+                room = (100 + percent) * (sizes[row] - place) - percent * sizes[row]
+                first = tokens[starts[row] + place].view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a).take(pa.array(row)), pa.array(first), pa.array(room)], ["doc_id", "token", "room"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<long>")
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "doc_id long, token long, room long")
 
 
 class _Sets:
@@ -207,20 +214,18 @@ def _local_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
 def _qualifying(docs: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n, target): documents that share one of the first tokens with a larger group, ``target``."""
-    tokens = _first_tokens(docs, percent).where("doc_id is not null").join(grouped, "doc_id")
-    tokens = tokens.select("doc_id", "n", "group", F.explode("tokens").alias("token")).repartition("token")
-    between = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    tokens = store(tokens.join(between.select("token"), "token"), "shared-tokens")
-
-    rank = F.struct("size", "group").alias("rank")
-    groups = grouped.groupBy("group").agg(F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most"))
-    groups = groups.join(tokens.select("group").distinct(), "group")
-    matrix = store(tokens.select("token", "group").distinct().join(groups, "group").select("token", rank, "least", "most"), "matrix")
-    asking = tokens.join(groups.select("group", rank), "group")
-    largest = matrix.groupBy("token").agg(F.max("rank").alias("largest"))
-    asking = asking.join(largest, "token").where("rank < largest").select("token", "doc_id", "n", F.col("rank").alias("own"))
-    fits = (100 * F.col("most") >= percent * F.col("n")) & (percent * F.col("least") <= 100 * F.col("n"))
-    pairs = asking.join(matrix, "token").where(F.col("own") < F.col("rank")).where(fits)
+    tokens = _first_tokens(docs, percent).repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    tokens = store(tokens.join(shared.select("token"), "token").join(grouped, "doc_id"), "shared-tokens")
+
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.min("n").alias("least"))
+    matrix = tokens.groupBy("token", "group").agg(F.max("room").alias("most_room")).join(sizes, "group")
+    matrix = store(matrix.select("token", F.struct("size", "group").alias("rank"), "least", "most_room"), "matrix")
+    largest = matrix.groupBy("token").agg(F.max("rank").alias("largest"), F.min("rank").alias("smallest")).where("smallest < largest")
+    asking = tokens.join(largest.select("token", "largest"), "token").join(sizes.select("group", "size"), "group")
+    asking = asking.withColumn("own", F.struct("size", "group")).where("own < largest").select("token", "doc_id", "n", "room", "own")
+    fits = (F.col("most_room") >= percent * F.col("n")) & (F.col("room") >= percent * F.col("least"))
+    pairs = asking.join(matrix, (asking["token"] == matrix["token"]) & (F.col("own") < F.col("rank")) & fits)
     return pairs.select("doc_id", "n", F.col("rank.group").alias("target")).distinct()
 
 
