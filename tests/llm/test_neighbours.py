@@ -31,9 +31,9 @@ def test_recall_and_order(spark, monkeypatch):
 
 
 def test_odd_vectors_take_no_part(spark):
-    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (None, [1.0, 0.0]), (6, [2.0, 0.1]), (6, [2.0, 0.1]), (7, [])]
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (None, [1.0, 0.0]), (6, [2.0, 0.1]), (6, [2.0, 0.1]), (7, []), (8, [1e-200, 1e-200])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = [(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest_neighbours(frame, frame.where("vec_id = 0 or vec_id = 3")).orderBy("rank").collect()]
-    assert got == [(0, 1, 6), (0, 2, 1)]
+    assert got == [(0, 1, 6), (0, 2, 1), (0, 3, 8)]
     empty = frame.where("vec_id = 2")
     assert neighbours.nearest_neighbours(empty, empty).count() == 0

@@ -4,8 +4,9 @@ The tree is fitted on a bounded sample, and every vector goes to one of its
 leaves. A query walks the tree best branch first: a priority queue holds all
 branches seen so far by their similarity to the query, and the most similar is
 opened next. How many leaves a query visits is calibrated on the sample, where
-the true neighbours are known. Queries and vectors then meet leaf by leaf;
-large leaves are cut into blocks.
+the true neighbours are known. Queries and vectors then meet branch by branch,
+in blocks of bounded size, and a query is compared there with the leaves that
+it visits.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ BRANCHES = 8
 LEAF_VECTORS = 160
 #: Part of the true neighbours in the sample that the visited leaves must hold.
 CALIBRATED_RECALL = 0.97
-#: Vectors of a leaf that one task compares.
+#: Vectors of a branch that one task compares with queries.
 BLOCK_VECTORS = 4000
 
 
@@ -37,6 +38,7 @@ class Node:
     centre: np.ndarray
     children: list[Node]
     leaf: int = -1
+    first_leaf: int = 0
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -63,7 +65,7 @@ class ClusterTree:
         self.visits = self._calibrate(sample) if len(sample) else 1
 
     def _grow(self, vectors: np.ndarray) -> Node:
-        node = Node(vectors.mean(axis=0) if len(vectors) else np.zeros(0), [])
+        node = Node(vectors.mean(axis=0) if len(vectors) else np.zeros(0), [], first_leaf=self.leaves)
         if len(vectors) > LEAF_VECTORS:
             cluster = _k_means(vectors, BRANCHES, self._rng)
             parts = [vectors[cluster == c] for c in range(BRANCHES)]
@@ -81,6 +83,11 @@ class ClusterTree:
             node = max(node.children, key=lambda child: float(child.centre @ vector))
         return node.leaf
 
+    def branches(self) -> np.ndarray:
+        """The branch at the root that each leaf belongs to."""
+        firsts = [child.first_leaf for child in self.root.children] or [0]
+        return np.searchsorted(firsts, np.arange(self.leaves), side="right") - 1
+
     def visit(self, vector: np.ndarray) -> Iterator[int]:
         """Leaves from the most promising on."""
         queue, pushed = [(0.0, 0, self.root)], 0
@@ -106,8 +113,12 @@ class ClusterTree:
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
+    """Vectors by row, each scaled by a power of two, so that no product of tiny or huge components is lost."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
+    if not len(column):
+        return values.reshape(0, 0)
+    values = values.reshape(len(column), -1)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5) -> DataFrame:
@@ -134,44 +145,58 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5)
 
     placed = store(vectors.mapInArrow(place, "leaf int, vec_id long, embedding array<double>"), "leaves")
     sizes = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}  # as many rows as the tree has leaves
-    blocks = {leaf: -(-n // BLOCK_VECTORS) for leaf, n in sizes.items()}
+    branches = tree.value.branches()
+    blocks = {b: int(-(-sum(n for leaf, n in sizes.items() if branches[leaf] == b) // BLOCK_VECTORS)) for b in map(int, {branches[leaf] for leaf in sizes})}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = []
+            cells, leaves = [], []
             for i, vector in enumerate(_unit(_vectors(batch["embedding"]))):
-                visited = seen = 0
+                seen, visited = 0, []
                 for leaf in tree.value.visit(vector):
-                    cells += [(leaf, block, i) for block in range(blocks.get(leaf, 0))]
-                    visited, seen = visited + 1, seen + sizes.get(leaf, 0)
-                    if visited >= tree.value.visits and seen > 2 * nearest:
+                    visited.append(leaf)
+                    seen += sizes.get(leaf, 0)
+                    if len(visited) >= tree.value.visits and seen > 2 * nearest:
                         break
-            leaf, block, row = np.array(cells, np.int32).reshape(-1, 3).T
+                for branch in {int(b) for b in branches[visited]}:
+                    own = [leaf for leaf in visited if branches[leaf] == branch]
+                    cells += [(branch, block, i) for block in range(blocks.get(branch, 0))]
+                    leaves += [own] * blocks.get(branch, 0)
+            branch, block, row = np.array(cells, np.int32).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf), pa.array(block), *(c.take(pa.array(row)) for c in batch.columns)], ["leaf", "block", *batch.schema.names]
+                [pa.array(branch), pa.array(block), pa.array(leaves, pa.list_(pa.int32())), *(c.take(pa.array(row)) for c in batch.columns)],
+                ["branch", "block", "leaves", *batch.schema.names],
             )
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            ids, query_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
+            left = left.sort_by("leaf")
+            all_ids, query_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
+            starts = np.searchsorted(left["leaf"].to_numpy(), np.arange(tree.value.leaves + 1))
             own, asked = _vectors(left["embedding"].combine_chunks()), _vectors(right["embedding"].combine_chunks())
-            norms, units = np.linalg.norm(own, axis=1), _unit(own)
-            for query_id, query in zip(query_ids, asked, strict=True):
-                rough = units @ _unit(query)
+            all_norms, all_units = np.linalg.norm(own, axis=1), _unit(own)
+            for query_id, query, leaves in zip(query_ids, asked, right["leaves"].to_pylist(), strict=True):
+                rows = np.concatenate([np.arange(starts[leaf], starts[leaf + 1]) for leaf in leaves])
+                if not len(rows):
+                    continue
+                ids, norms = all_ids[rows], all_norms[rows]
+                rough = all_units[rows] @ _unit(query)
                 rough[ids == query_id] = -2
                 least = np.partition(rough, -nearest)[-nearest] if len(rough) > nearest else -1.5
                 near = np.flatnonzero((rough >= least - 1e-9) & (rough > -1.5))
-                exact = (own[near] * query).sum(axis=1) / (norms[near] * np.linalg.norm(query))
+                exact = (own[rows[near]] * query).sum(axis=1) / (norms[near] * np.linalg.norm(query))
                 order = np.lexsort((ids[near], -exact))[:nearest]
                 found += [(query_id, ids[near[i]], exact[i]) for i in order]
         query, vec, score = zip(*found, strict=True) if found else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()), "score": pa.array(score, pa.float64())})
 
     n_blocks = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)) if blocks else F.create_map(F.lit(0), F.lit(1))
-    cells = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.element_at(n_blocks, F.col("leaf"))).cast("int"))
-    routed = queries.mapInArrow(route, "leaf int, block int, vec_id long, embedding array<double>")
-    found = cells.groupBy("leaf", "block").cogroup(routed.groupBy("leaf", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
+    branch_of = F.array(*map(F.lit, branches.tolist()))
+    cells = placed.withColumn("branch", F.get(branch_of, F.col("leaf")).cast("int"))
+    cells = cells.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.element_at(n_blocks, F.col("branch"))).cast("int"))
+    routed = queries.mapInArrow(route, "branch int, block int, leaves array<int>, vec_id long, embedding array<double>")
+    found = cells.groupBy("branch", "block").cogroup(routed.groupBy("branch", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
