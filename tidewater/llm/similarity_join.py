@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -214,9 +214,9 @@ def _local_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
 def _qualifying(docs: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n, target): documents that share one of the first tokens with a larger group, ``target``."""
-    tokens = _first_tokens(docs, percent).repartition("token")
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    tokens = store(tokens.join(shared.select("token"), "token").join(grouped, "doc_id"), "shared-tokens")
+    same = Window.partitionBy("token")
+    tokens = _first_tokens(docs, percent).select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
+    tokens = store(tokens.where("low < high").drop("low", "high").join(grouped, "doc_id"), "shared-tokens")
 
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.min("n").alias("least"))
     matrix = tokens.groupBy("token", "group").agg(F.max("room").alias("most_room")).join(sizes, "group")
