@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.records import decode_orders, decode_text
 from tidewater.operators.aggregates import running_count
 from tidewater.plans.replay import Replay, utc
+from tidewater.plans.sql_text import distinct_records_sql
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import run_available, tee
 from tidewater.streaming.sinks import ClientRowWriter, JsonLinesRowWriter, print_written, upsert_into
-from tidewater.streaming.tables import BatchTable, KeyedTable
+from tidewater.streaming.tables import BASE_VERSION, BatchTable, KeyedTable
 from tidewater.workspace import path_exists, run_folder, touch
 
 COUNT_SCHEMA = "word string, count bigint"
@@ -31,6 +32,12 @@ EIGHT = utc(2026, 3, 2, 8)
 SIXTEEN = utc(2026, 3, 2, 16)
 NOON = utc(2026, 3, 2, 12)
 
+# DuckDB statement (tables as views): saved counts plus the topic's; a saved null counts as 0 once the word occurs.
+CONTINUED_COUNTS_SQL = f"""WITH later AS (SELECT decode(value) AS word, count(*) AS count
+              FROM {distinct_records_sql('word_feed')} GROUP BY ALL)
+SELECT coalesce(s.word, l.word) AS word, CASE WHEN l.count IS NULL THEN s.count ELSE coalesce(s.count, 0) + l.count END AS count
+FROM count_store s FULL JOIN later l ON s.word IS NOT DISTINCT FROM l.word"""
+
 
 def word_counts(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
     """Lifetime count per exact word of a word-topic stream.
@@ -199,6 +206,40 @@ def count_table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _upsert_three_batches(spark, sf_dir, "count_table_upsert").current()
 
 
+def continue_counts(records: DataFrame, table: KeyedTable, checkpoint: str):
+    """Writer of the word count on a new checkpoint, over a table whose base version holds the counts so far.
+
+    The stream counts from zero. Each batch adds the base version's counts to
+    the words it changed, so a repeated batch or a restart writes the same
+    totals again.
+    """
+    saved = table.current(upto=BASE_VERSION).select(F.col("word").alias("_word"), F.col("count").alias("_saved"))
+
+    def upsert(df: DataFrame, batch_id: int) -> None:
+        total = F.col("count") + F.coalesce("_saved", F.lit(0))
+        both = df.join(saved, df["word"].eqNullSafe(saved["_word"]), "left")
+        table.upsert(both.select("word", total.alias("count")), batch_id)
+
+    return (
+        word_counts(records)
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+    )
+
+
+def word_count_continue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry on from the saved counts after the checkpoint is lost: two batches
+    of later records on a new checkpoint, a stop, and the third batch."""
+    run = run_folder(spark, "word_count_continue")
+    table = _seeded_table(spark, sf_dir, run)
+    replay = Replay(spark, sf_dir, "word_feed", run)
+    for part in replay.by_time(EIGHT, SIXTEEN):
+        replay.feed(part)
+        run_available(continue_counts(replay.stream(), table, f"{run}/checkpoint"))
+    return table.current()
+
+
 def count_table_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current row of every key after several upserted versions."""
     return _upsert_three_batches(spark, sf_dir, "count_table_read").current()
