@@ -1,5 +1,8 @@
 """Language, toxicity, personal data and page text on small made-up rows."""
 
+import re
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +106,38 @@ def test_patterns():
     ]
 
 
+def test_patterns_equal_a_plain_search():
+    """Random made-up texts of the signs that addresses and numbers consist of."""
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def passes(kind, text):
+        digits = re.sub("[^0-9]", "", text)
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(digits[::-1])]
+        return {
+            "email": True, "ip": kind == "ip" and max(map(int, text.split("."))) <= 255, "phone": 8 <= len(digits) <= 15,
+            "card": 16 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0,
+        }[kind]
+
+    rng, found = np.random.default_rng(4), set()
+    for signs in ("a@._%", "12.", "0123456789 -", "+123 ()-.", "a1@.+-_ \n"):
+        for _ in range(1500):
+            text = "".join(rng.choice(list(signs), 60))
+            expected = [(k, m.start(), m.end()) for k, p in plain.items() for m in re.finditer(p, text) if passes(k, m[0])]
+            assert pattern_spans(text) == expected, text
+            found |= {kind for kind, *_ in expected}
+    assert found == set(plain)
+
+
+@pytest.mark.parametrize("sign", ["7", "x", "a.", "1.", "+1", "a@", "1 "])
+def test_unbroken_runs_take_linear_time(sign):
+    begin = time.process_time()
+    pattern_spans(sign * (1_000_000 // len(sign)) + "@")
+    assert time.process_time() - begin < 5
+
+
 def test_tagger_slopes_match_differences():
     rng = np.random.default_rng(0)
     tagger = Tagger.new(6, 3, 4, rng)

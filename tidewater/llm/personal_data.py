@@ -28,8 +28,10 @@ TRAINING_DOCUMENTS = 2000
 TRAINING_STEPS = 250
 WINDOW, STRIDE = 64, 32
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: A match that fails at the start of a run of its characters fails everywhere in it, so only starts are tried.
+_EMAIL_AT_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _COUNTRY_CODE = re.compile(r"\+[0-9]{1,3} ")
@@ -59,12 +61,36 @@ def _is_phone(text: str) -> bool:
     return 8 <= len(_digits(text)) <= 15
 
 
+def _emails(text: str) -> Iterator[re.Match[str]]:
+    """All addresses; one may begin right where the one before ends."""
+    at = 0
+    while found := _EMAIL.match(text, at) or _EMAIL_AT_START.search(text, at):
+        yield found
+        at = found.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by kind, then by start; leftmost matches that do not overlap others of their kind."""
     if not _TRIGGER.search(text):
         return []
-    checks = (("email", _EMAIL, None), ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-    return [(kind, m.start(), m.end()) for kind, pattern, check in checks for m in pattern.finditer(text) if not check or check(m[0])]
+    checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    others = [(kind, m.start(), m.end()) for kind, pattern, check in checks for m in pattern.finditer(text) if check(m[0])]
+    return [("email", m.start(), m.end()) for m in _emails(text)] + others
+
+
+class _Taken:
+    """Which characters of a text belong to a span already."""
+
+    def __init__(self, text: str, spans: list[Span] = ()) -> None:
+        self._marks = bytearray(len(text))
+        for span in spans:
+            self.add(span)
+
+    def add(self, span: Span) -> None:
+        self._marks[span[1] : span[2]] = b"\1" * (span[2] - span[1])
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return self._marks.find(1, start, end) >= 0
 
 
 def _classes(text: str) -> np.ndarray:
@@ -82,8 +108,12 @@ _N_CLASSES = 128
 
 def windows_of(text: str) -> list[int]:
     """Starts of the overlapping windows that hold every digit and @ with its surroundings."""
-    cells = sorted({m.start() // STRIDE + k for m in _TRIGGER.finditer(text) for k in (-1, 0)})
-    return [c * STRIDE for c in cells if c >= 0 and c * STRIDE < len(text)]
+    cells, at = set(), 0
+    while found := _TRIGGER.search(text, at):
+        cell = found.start() // STRIDE
+        cells |= {max(cell - 1, 0), cell}
+        at = (cell + 1) * STRIDE
+    return [c * STRIDE for c in sorted(cells)]
 
 
 def _cut(classes: np.ndarray, start: int) -> np.ndarray:
@@ -134,9 +164,11 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             found |= {(KINDS[tags[at][a] - 1], start + int(a), min(start + int(b), len(text))) for a, b in pairwise(edges) if tags[at][a]}
             at += 1
         chosen: list[Span] = []
+        taken = _Taken(text if found else "")
         for span in sorted(found, key=lambda s: (s[1] - s[2], s[1], s[0])):
-            if all(span[2] <= a or span[1] >= b for _, a, b in chosen):
+            if not taken.overlaps(span[1], span[2]):
                 chosen.append(span)
+                taken.add(span)
         out.append(sorted(chosen, key=lambda s: s[1]))
     return out
 
@@ -153,13 +185,13 @@ def all_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[S
     """For each text, the patterns' spans and all spans; what the tagger adds overlaps none of the former."""
     out = []
     for text, tagged in zip(texts, tagged_spans(texts, tagger), strict=True):
-        base = pattern_spans(text)
-        added = []
+        base, added = pattern_spans(text), []
+        taken = _Taken(text, base) if tagged else None
         for kind, start, end in tagged:
             inner = text[start:end].strip(" ")
             start = text.index(inner, start)
             end = start + len(inner)
-            if _plausible(kind, inner) and all(end <= a or start >= b for _, a, b in base):
+            if _plausible(kind, inner) and not taken.overlaps(start, end):
                 added.append((kind, start, end))
         out.append((base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return out
