@@ -30,8 +30,10 @@ PHRASES_PER_LANGUAGE = 2000
 #: Most counters of the first pass. A task gets one bit of each (64 MB); beyond some 200 GB of text more edges than needed pass.
 COUNTERS = 1 << 29
 _SEGMENT = 1 << 16
-#: Bytes of text whose runs are added up before they leave a task.
+#: Bytes of text that are read at once.
 TEXT_BYTES = 4_000_000
+#: Different runs that a task adds up before they leave it.
+HELD_RUNS = 500_000
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -136,43 +138,67 @@ def _edges(docs: DataFrame, least: int, longest: int, max_counters: int) -> Data
     for _ in range(2, longest + 1):
         frequent.marks.append(_frequent_places(docs, frequent, least))
 
+    def read(part: pa.RecordBatch) -> Iterator[pa.Table]:
+        words, keys, goes_on = _read(part)
+        if not len(keys):
+            return
+        length, _ = frequent.runs(keys, goes_on)
+        owner = np.repeat(np.arange(len(part)), words.counts())
+
+        start = np.flatnonzero(length > 1)
+        run_keys = keys[start]
+        for i in range(1, longest):
+            run_keys = np.where(length[start] > i, mix(run_keys) + keys[np.minimum(start + i, len(keys) - 1)], run_keys)
+        ids, first, times = np.unique(run_keys, return_index=True, return_counts=True)
+        yield _rows(ids, keys, start[first], length[start[first]], times)
+        known = np.flatnonzero(frequent.passes(2, keys))
+        ids, first, times = np.unique(keys[known], return_index=True, return_counts=True)
+        first = known[first]
+        spelt = [words.data[i:j].tobytes().decode() for i, j in zip(words.start[first], words.end[first], strict=True)]
+        yield _rows(ids, keys, first, np.ones(len(first), np.int64), times, spelt, part["lang"].take(pa.array(owner[first])))
+        languages, first, language = np.unique(part["lang_key"].to_numpy(), return_index=True, return_inverse=True)
+        times = np.bincount(language, words.counts()).astype(np.int64)
+        empty = np.zeros(len(first), np.int64)
+        yield _rows(languages.view(np.uint64), keys, empty, empty, times, None, part["lang"].take(pa.array(first)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _NO_ROWS
         for batch in batches:
             for a, b in slices(batch["text"], TEXT_BYTES):
-                part = batch.slice(a, b - a)
-                words, keys, goes_on = _read(part)
-                if not len(keys):
-                    continue
-                length, _ = frequent.runs(keys, goes_on)
-                owner = np.repeat(np.arange(len(part)), words.counts())
-
-                start = np.flatnonzero(length > 1)
-                run_keys = keys[start]
-                for i in range(1, longest):
-                    run_keys = np.where(length[start] > i, mix(run_keys) + keys[np.minimum(start + i, len(keys) - 1)], run_keys)
-                _, first, times = np.unique(run_keys, return_index=True, return_counts=True)
-                yield _rows(keys, start[first], length[start[first]], times)
-                known = np.flatnonzero(frequent.passes(2, keys))
-                _, first, times = np.unique(keys[known], return_index=True, return_counts=True)
-                first = known[first]
-                spelt = [words.data[i:j].tobytes().decode() for i, j in zip(words.start[first], words.end[first], strict=True)]
-                yield _rows(keys, first, np.ones(len(first), np.int64), times, spelt, part["lang"].take(pa.array(owner[first])))
-                counts = pa.table({"lang": part["lang"], "n": words.counts()}).group_by("lang").aggregate([("n", "sum")])
-                empty = np.zeros(len(counts), np.int64)
-                yield _rows(keys, empty, empty, counts["n_sum"].to_numpy(), None, counts["lang"].combine_chunks())
+                held = _add_up([held, *read(batch.slice(a, b - a))])
+                if len(held) > HELD_RUNS:
+                    yield from held.drop_columns("id").to_batches()
+                    held = _NO_ROWS
+        yield from held.drop_columns("id").to_batches()
 
     return docs.mapInArrow(run, _COUNTED)
 
 
-def _rows(keys: np.ndarray, start: np.ndarray, length: np.ndarray, times: np.ndarray, word: list | None = None, lang: pa.Array | None = None) -> pa.RecordBatch:
+_NO_ROWS = pa.table({
+    "id": pa.array([], pa.uint64()), "words": pa.array([], pa.list_(pa.int64())), "word": pa.array([], pa.string()),
+    "lang": pa.array([], pa.string()), "times": pa.array([], pa.int64()),
+})
+
+
+def _rows(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, length: np.ndarray, times: np.ndarray, word: list | None = None, lang: pa.Array | None = None) -> pa.Table:
+    """A row for each run of ``length`` words from ``start``; equal ids mean equal runs."""
     offsets = np.append(0, np.cumsum(length))
     values = keys[np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1])].view(np.int64)
     missing = pa.nulls(len(start), pa.string())
-    return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)), pa.array(word, pa.string()) if word is not None else missing,
-         lang if lang is not None else missing, pa.array(times, pa.int64())],
-        ["words", "word", "lang", "times"],
-    )
+    return pa.table({
+        "id": ids, "words": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)),
+        "word": pa.array(word, pa.string()) if word is not None else missing, "lang": lang if lang is not None else missing,
+        "times": pa.array(times, pa.int64()),
+    })
+
+
+def _add_up(tables: list[pa.Table]) -> pa.Table:
+    """One row for each id, with the sum of its times."""
+    rows = pa.concat_tables(tables).combine_chunks()
+    _, first, same = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
+    times = np.zeros(len(first), np.int64)
+    np.add.at(times, same, rows["times"].to_numpy())
+    return rows.take(pa.array(first)).set_column(rows.schema.get_field_index("times"), "times", pa.array(times))
 
 
 def frequent_phrases(
