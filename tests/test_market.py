@@ -11,6 +11,7 @@ from tidewater.plans.replay import utc
 
 from .conftest import as_multiset
 from .test_duckdb_sql import duck
+from .test_plans import plan_of
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -48,6 +49,14 @@ def test_fills_of_a_queue(spark):
     assert market.fills(market.queue_orders(df.limit(0))).count() == 0
 
 
+def test_no_window_of_fills_shrinks(spark):
+    """Spark reads a window from a row to the end anew for every row, so a busy company would take quadratic time."""
+    row = (0, 0, "a", 1, "buy", utc(2026, 1, 1), 1, 1)  # made up
+    queued = spark.createDataFrame([row], f"{market_schema()}, last bigint, traded bigint")
+    plan = plan_of(market.fills(queued))
+    assert "RowFrame, unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def market_schema() -> str:
     return "partition int, offset bigint, stockName string, numberOfShares int, orderType string, stockInputTime timestamp"
 

@@ -97,7 +97,9 @@ def fills(queued: DataFrame) -> DataFrame:
 
     Every trade ends where the buy or the sell order runs out. So the ends of
     both sides, in one row, cut the shares into trades, and the two orders of a
-    trade are the next ones to end at or after it.
+    trade are the next ones to end at or after it. Windows run from the last
+    share down, as Spark carries on a window that grows row by row, but reads
+    one that shrinks again for every row.
     """
     order = F.struct("partition", "offset", "stockInputTime")
     ends = queued.where("last - numberOfShares < traded").groupBy("stockName", "last").agg(
@@ -110,22 +112,22 @@ def fills(queued: DataFrame) -> DataFrame:
     sliced = ends.join(widths, "stockName").withColumn("_slice", F.expr("last div _width"))
 
     def following(name: str, window) -> Column:
-        return F.first(name, ignorenulls=True).over(window)
+        return F.last(name, ignorenulls=True).over(window)
 
     slices = sliced.groupBy("stockName", "_slice").agg(
         F.max("last").alias("_end"), F.min_by("_buy", F.when(F.col("_buy").isNotNull(), F.col("last"))).alias("_buy"),
         F.min_by("_sell", F.when(F.col("_sell").isNotNull(), F.col("last"))).alias("_sell"),
     )
-    by_slice = Window.partitionBy("stockName").orderBy("_slice")
-    later = by_slice.rowsBetween(1, Window.unboundedFollowing)
+    by_slice = Window.partitionBy("stockName").orderBy(F.desc("_slice"))
+    later = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select(
-        "stockName", "_slice", F.lag("_end").over(by_slice).alias("_end"),
+        "stockName", "_slice", F.lead("_end").over(by_slice).alias("_end"),
         following("_buy", later).alias("_later_buy"), following("_sell", later).alias("_later_sell"),
     )
-    in_slice = Window.partitionBy("stockName", "_slice").orderBy("last")
-    onward = in_slice.rowsBetween(0, Window.unboundedFollowing)
+    in_slice = Window.partitionBy("stockName", "_slice").orderBy(F.desc("last"))
+    onward = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     matched = sliced.select(
-        "stockName", "_slice", "last", F.lag("last").over(in_slice).alias("_previous"),
+        "stockName", "_slice", "last", F.lead("last").over(in_slice).alias("_previous"),
         following("_buy", onward).alias("_buy"), following("_sell", onward).alias("_sell"),
     )
     buy, sell = F.coalesce("_buy", "_later_buy"), F.coalesce("_sell", "_later_sell")
@@ -151,7 +153,8 @@ def open_orders(queued: DataFrame) -> DataFrame:
 def match_orders(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """Trades between the topic's orders, and the stored table of open orders."""
     run = run_folder(spark, "order_fills")
-    queue_orders(valid_orders(spark, sf_dir)).write.parquet(f"{run}/queued")
+    valid_orders(spark, sf_dir).write.parquet(f"{run}/orders")  # queueing reads them twice
+    queue_orders(spark.read.parquet(f"{run}/orders")).write.parquet(f"{run}/queued")
     queued = spark.read.parquet(f"{run}/queued")
     open_orders(queued).write.parquet(f"{run}/open")
     return fills(queued), spark.read.parquet(f"{run}/open")
