@@ -44,6 +44,13 @@ def test_word_count_plan_is_native_with_partial_aggregation(spark, data_root):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_copied_listings_are_not_broadcast(spark, data_root):
+    """Spark judges listings by the size of their file, but each is copied into buckets and sub-keys."""
+    plan = plan_of(interval_join.order_listing_match_rate(spark, f"{data_root}/sf0.001"))
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("SortMergeJoin" in line for line in semi)
+
+
 def test_watermarked_join_state_shrinks(spark):
     # Made-up orders and listings: one listing every 20 s, orders 5 s after each.
     orders = ScriptedTopic(spark, "plan-orders", "stocks")
