@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import documents, odd_texts, words
 from tidewater.llm import personal_data
 from tidewater.llm.language import DICTIONARY_BYTES, identify_languages, learn_dictionaries, predicted_languages
-from tidewater.llm.pages import extract_main_text, lines_of, shared_lines
+from tidewater.llm.pages import _Site, extract_main_text, lines_of, shared_lines
 from tidewater.llm.personal_data import all_spans, mask, mask_personal_data, pattern_spans, train_tagger
 from tidewater.llm.tagger import Tagger
 from tidewater.llm.toxicity import REJECT_FROM, Lexicon, document_toxicity, learn, score_toxicity
@@ -224,6 +224,14 @@ def test_copies_of_unmarked_pages_keep_their_text(spark, order):
         assert not any("Welcome" in text for text in got.values())
 
 
+def test_many_copies_wait_for_another_page():
+    """Made-up pages: 25 million characters of near copies, then a page with the same template."""
+    site, story = _Site(), "The river rose over night. " * 4000
+    pages = [f"<div>Welcome</div><div>{story}</div><div>{i // 2}</div>" for i in range(480)] + ["<div>Welcome</div><div>A bakery opens</div>"]
+    got = [row for i, page in enumerate(pages) for row in site.add(i, "", lines_of(page))] + list(site.end())
+    assert got == [(i, "", f"{story.strip()}\n{i // 2}") for i in range(480)] + [(480, "", "A bakery opens")]
+
+
 def test_shared_lines():
     assert shared_lines(["a", "b", "c", "a"], ["b", "a", "c", "a"]) in ({0, 2, 3}, {1, 2, 3})
     assert lines_of("") == []

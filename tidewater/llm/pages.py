@@ -12,7 +12,9 @@ advert, a form or the like goes even if no neighbour has it.
 from __future__ import annotations
 
 import html
+import pickle
 import re
+import tempfile
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -50,8 +52,10 @@ _OTHERS_NAMED = re.compile(
 )
 #: Pages with more than this share of their characters in common are copies; a template alone is less.
 TEMPLATE_SHARE = 0.9
-#: Characters of the copies that wait for a page that differs. Beyond that they are taken as pages without a neighbour.
-WAITING_CHARACTERS = 20_000_000
+#: Bytes of the copies that wait in memory for a page that differs; more of them wait in a temporary file.
+WAITING_BYTES = 20_000_000
+#: Characters of the texts that are handed on at once.
+BATCH_CHARACTERS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -163,8 +167,8 @@ class _Site:
     def __init__(self) -> None:
         self._last: list[Line] | None = None
         self._other: list[Line] | None = None  # the nearest page before the last one and its copies
-        self._waiting: list[tuple[int, str, list[Line]]] = []
-        self._held = 0
+        self._waiting = None
+        self._written: list[Line] | None = None  # lines of the page that waits last
 
     def add(self, page_id: int, url: str, lines: list[Line]) -> Iterator[tuple[int, str, str]]:
         """The pages whose texts are now known."""
@@ -172,25 +176,36 @@ class _Site:
             lines = self._last  # exact copies are held once
         template = template_lines(lines, self._last) if self._last is not None else None
         if template is not None:
-            for waiting_id, waiting_url, waiting in self._waiting:
-                yield waiting_id, waiting_url, main_text(waiting, template_lines(waiting, lines))
-            self._waiting, self._held, self._other = [], 0, self._last
+            yield from self._release(lines)
+            self._other = self._last
         elif self._other is not None:
             template = template_lines(lines, self._other)
         if template is not None:
             yield page_id, url, main_text(lines, template)
         else:
-            self._waiting.append((page_id, url, lines))
-            self._held += 200 + (0 if lines is self._last else sum(len(x.text) + 200 for x in lines))
-            if self._held > WAITING_CHARACTERS:
-                yield from self.end()
+            if self._waiting is None:
+                self._waiting = tempfile.SpooledTemporaryFile(WAITING_BYTES)
+            pickle.dump((page_id, url, None if lines is self._written else lines), self._waiting)
+            self._written = lines
         self._last = lines
 
     def end(self) -> Iterator[tuple[int, str, str]]:
         """The pages that had only copies around them."""
-        for page_id, url, lines in self._waiting:
-            yield page_id, url, main_text(lines, None)
-        self._waiting, self._held = [], 0
+        yield from self._release(None)
+
+    def _release(self, other: list[Line] | None) -> Iterator[tuple[int, str, str]]:
+        """The waiting pages, compared with the other page if there is one."""
+        if self._waiting is None:
+            return
+        with self._waiting as waiting:
+            size, text = waiting.tell(), ""
+            waiting.seek(0)
+            while waiting.tell() < size:
+                page_id, url, lines = pickle.load(waiting)
+                if lines is not None:
+                    text = main_text(lines, template_lines(lines, other) if other is not None else None)
+                yield page_id, url, text
+        self._waiting = self._written = None
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -206,17 +221,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     placed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
     placed = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, str]]:
         host, site = None, _Site()
         for batch in batches:
-            rows = []
             for row in batch.to_pylist():
                 if row["host"] != host:
-                    rows += site.end()
+                    yield from site.end()
                     host, site = row["host"], _Site()
-                rows += site.add(row["page_id"], row["url"], lines_of(row["html"] or ""))
-            yield _batch(rows)
-        yield _batch(list(site.end()))
+                yield from site.add(row["page_id"], row["url"], lines_of(row["html"] or ""))
+        yield from site.end()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for row in texts(batches):
+            rows.append(row)
+            held += 200 + len(row[2])
+            if held > BATCH_CHARACTERS:
+                yield _batch(rows)
+                rows, held = [], 0
+        yield _batch(rows)
 
     return placed.mapInArrow(run, "page_id long, url string, text string")
 
