@@ -113,3 +113,35 @@ def test_pre_aggregation_merges_chunks_without_losing_nan():
     assert rows["a"].n == 3 and rows["a"].nan
     assert rows["b"].n == 2 and rows["b"].total == 6.0 and not rows["b"].nan
     assert rows[None].n == 2 and rows[None].total == float("inf")
+
+
+def test_one_fold_call_keeps_many_devices_apart():
+    """Made-up partial sums: three devices share a state entry, and each falls silent at its own time."""
+    from tidewater.operators.status import _fold
+
+    class State:
+        exists = hasTimedOut = False
+
+        def getCurrentProcessingTimeMs(self):
+            return self.now
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def setTimeoutDuration(self, duration):
+            self.wakes = self.now + duration
+
+    def call(now, *rows):
+        state.now, state.hasTimedOut, state.wakes = now, not rows, None
+        chunks = [pd.DataFrame([row], columns=["deviceId", "n", "total", "nan"]) for row in rows]
+        return {tuple(r)[:3] + tuple(r)[4:] for out in fold((0,), iter(chunks), state) for r in out.itertuples(index=False)}
+
+    import pandas as pd
+
+    state, fold = State(), _fold("deviceId", 10)
+    assert call(0, (b"a", 1, 1.0, False), (b"b", 2, 5.0, False), (b"a", 1, 2.0, False)) == {(b"a", 2, 3.0, "ON"), (b"b", 2, 5.0, "ON")}
+    assert call(5, (b"b", 1, 1.0, False), (None, 1, 0.0, True)) == {(b"b", 3, 6.0, "ON"), (None, 1, 0.0, "ON")}
+    assert state.wakes == 10
+    assert call(11) == {(b"a", 2, 3.0, "OFF")} and state.wakes == 15
+    assert call(16) == {(b"b", 3, 6.0, "OFF"), (None, 1, 0.0, "OFF")} and state.wakes is None
+    assert call(20, (b"a", 1, 1.0, False)) == {(b"a", 3, 4.0, "ON")}

@@ -11,12 +11,15 @@ Keys with a timeout need timers, so their fold is Python, the only one in the
 plan. Before the shuffle to the keyed
 state, every task reduces its rows to one partial ``(count, total)`` per key,
 so a key holding a third of all rows still reaches the state operator as at
-most one row per task.
+most one row per task. A call of the fold costs milliseconds whatever it
+does, so it is given many keys at once: the keys are dealt over a fixed number
+of groups, each with one state entry and one timer.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import re
 import sys
 from collections.abc import Iterator
@@ -33,6 +36,8 @@ from tidewater.operators.aggregates import running_stats
 # them by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Groups of keys that share a state entry. A checkpoint depends on it.
+KEY_GROUPS = 1024
 _UNITS_MS = {"ms": 1, "millisecond": 1, "second": 1000, "sec": 1000, "s": 1000, "minute": 60_000,
              "min": 60_000, "hour": 3_600_000, "h": 3_600_000, "day": 86_400_000}
 
@@ -89,33 +94,34 @@ def _pre_aggregate(key: str, value: str, compact_rows: int = 200_000):
 
 
 def _fold(key: str, timeout: int):
-    def run(group_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            n, total, nan, _ = state.get
-            state.update((n, total, nan, "OFF"))
-            yield _row(key, group_key[0], n, total, nan, "OFF")
-            return
-        n, total, nan = 0, 0.0, False
-        for pdf in chunks:
-            n += int(pdf["n"].sum())
-            total += float(pdf["total"].sum())
-            nan = nan or bool(pdf["nan"].any())
-        if state.exists:
-            n0, total0, nan0, _ = state.get
-            n, total, nan = n0 + n, total + total0, nan or bool(nan0)
-        if math.isnan(total):
-            nan, total = True, 0.0
-        state.update((n, total, nan, "ON"))
-        state.setTimeoutDuration(timeout)
-        yield _row(key, group_key[0], n, total, nan, "ON")
+    """Fold partial rows into a group's state: ``{key: (n, total, time to turn OFF, or None if it is)}``."""
+
+    def run(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        known = pickle.loads(state.get[0]) if state.exists else {}
+        touched = set()
+        for pdf in () if state.hasTimedOut else chunks:
+            for name, n, total, nan in zip(*(pdf[c].tolist() for c in (key, "n", "total", "nan"))):
+                n0, total0, _ = known.get(name, (0, 0.0, None))
+                known[name] = n0 + n, total0 + (math.nan if nan else total), now + timeout
+                touched.add(name)
+        silent = [name for name, (_, _, until) in known.items() if until is not None and until < now]
+        for name in silent:
+            known[name] = *known[name][:2], None
+        state.update((pickle.dumps(known),))
+        ends = [until for _, _, until in known.values() if until is not None]
+        if ends:
+            state.setTimeoutDuration(max(1, min(ends) - now))
+        rows = [(name, *known[name][:2], status) for names, status in ((touched, "ON"), (silent, "OFF")) for name in names]
+        if rows:
+            names, counts, totals, statuses = zip(*rows)
+            nan = [math.isnan(total) for total in totals]
+            totals = [0.0 if flag else total for flag, total in zip(nan, totals)]
+            yield pd.DataFrame({key: names, "numOfReadings": counts, "total": totals, "nan": nan, "status": statuses})
 
     return run
 
 
-def _row(key: str, key_value, n: int, total: float, nan: bool, status: str) -> pd.DataFrame:
-    return pd.DataFrame({key: [key_value], "numOfReadings": [n], "total": [total], "nan": [nan], "status": [status]})
-
-
 def status_fold(
     readings: DataFrame,
     key: str = "deviceId",
@@ -138,10 +144,10 @@ def status_fold(
     partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInPandas(
         _pre_aggregate(key, value), f"{key} binary, n bigint, total double, nan boolean"
     )
-    folded = partial.groupBy(key).applyInPandasWithState(
+    folded = partial.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))).groupBy("_group").applyInPandasWithState(
         _fold(key, duration_ms(timeout)),
         f"{key} binary, numOfReadings bigint, total double, nan boolean, status string",
-        "numOfReadings bigint, total double, nan boolean, status string",
+        "keys binary",
         "update",
         GroupStateTimeout.ProcessingTimeTimeout,
     )
