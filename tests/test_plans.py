@@ -51,6 +51,13 @@ def test_copied_listings_are_not_broadcast(spark, data_root):
     assert semi and all("SortMergeJoin" in line for line in semi)
 
 
+def test_interval_join_parses_each_order_once(spark, data_root):
+    """A not-null filter on the company, pushed below the parse, would parse every payload again."""
+    plan = plan_of(interval_join.order_listing_match_rate(spark, f"{data_root}/sf0.001"))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("value#" in line and "stockName" in line for line in filters)
+
+
 def test_watermarked_join_state_shrinks(spark):
     # Made-up orders and listings: one listing every 20 s, orders 5 s after each.
     orders = ScriptedTopic(spark, "plan-orders", "stocks")
