@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import words
+from tidewater.llm import phrases
 from tidewater.llm.phrases import document_phrases, frequent_phrases
 from tidewater.llm.tables import read_table
 
@@ -55,6 +56,15 @@ def test_counts_past_64_bits_stay_exact(spark):
     assert sorted(tuple(r[c] for c in COLUMNS) for r in got) == sorted(counted(rows, 1000, 2000))
 
 
+def test_runs_are_added_up_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SEGMENT_TEXT_BYTES", 500)
+    rows = [("en", "one two three four five six " * 4)] * 40
+    docs = table(spark, rows).repartition(8).select("text", "lang", F.xxhash64("lang").alias("lang_key"))
+    edges = phrases._edges(docs, 5, 5, 1 << 16).select("words", "times").collect()
+    assert len(edges) == len({tuple(r.words) for r in edges}) == 6 + 6 + 3 + 1  # words, runs of five, shorter last runs, the language
+    assert sum(r.times for r in edges if len(r.words) == 1) == sum(r.times for r in edges if not r.words) == 40 * 24
+
+
 def test_empty_table(spark):
     assert frequent_phrases(table(spark, [])).count() == 0
     assert frequent_phrases(table(spark, [("en", None), (None, "")])).count() == 0

@@ -34,6 +34,8 @@ _SEGMENT = 1 << 16
 TEXT_BYTES = 4_000_000
 #: Different runs that a task adds up before they leave it.
 HELD_RUNS = 500_000
+#: Bytes of text for each segment of run ids. Tasks hand on their runs by segment, and the runs of a segment are added up together.
+SEGMENT_TEXT_BYTES = 8_000_000
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -42,6 +44,7 @@ _BETWEEN[[0x20, 0x09]] = True
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 _COUNTED = "words array<long>, word string, lang string, times long"
+_COUNTED_BY_SEGMENT = "segment int, id array<long>, words array<array<long>>, word array<string>, lang array<string>, times array<long>"
 
 
 def _read(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -132,11 +135,12 @@ def _frequent_places(docs: DataFrame, frequent: _Frequent, least: int) -> Broadc
 
 
 def _edges(docs: DataFrame, least: int, longest: int, max_counters: int) -> DataFrame:
-    """Rows of ``words`` (keys) and ``times``: frequent runs; single words, with their text; and per language all words (no keys)."""
+    """Rows of ``words`` (keys) and ``times``, each once: frequent runs; single words, with their text; and per language all words (no keys)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     frequent = _Frequent(min(max_counters, max(_SEGMENT, 1 << int(size // 64).bit_length())))
     for _ in range(2, longest + 1):
         frequent.marks.append(_frequent_places(docs, frequent, least))
+    segments = 1 << int(size // SEGMENT_TEXT_BYTES).bit_length()
 
     def read(part: pa.RecordBatch) -> Iterator[pa.Table]:
         words, keys, goes_on = _read(part)
@@ -167,15 +171,18 @@ def _edges(docs: DataFrame, least: int, longest: int, max_counters: int) -> Data
             for a, b in slices(batch["text"], TEXT_BYTES):
                 held = _add_up([held, *read(batch.slice(a, b - a))])
                 if len(held) > HELD_RUNS:
-                    yield from held.drop_columns("id").to_batches()
+                    yield _by_segment(held, segments)
                     held = _NO_ROWS
-        yield from held.drop_columns("id").to_batches()
+        yield _by_segment(held, segments)
 
-    return docs.mapInArrow(run, _COUNTED)
+    def merge(table: pa.Table) -> pa.Table:
+        return _add_up([pa.table({name: table[name].combine_chunks().flatten() for name in _NO_ROWS.column_names})]).drop_columns("id")
+
+    return docs.mapInArrow(run, _COUNTED_BY_SEGMENT).groupBy("segment").applyInArrow(merge, _COUNTED)
 
 
 _NO_ROWS = pa.table({
-    "id": pa.array([], pa.uint64()), "words": pa.array([], pa.list_(pa.int64())), "word": pa.array([], pa.string()),
+    "id": pa.array([], pa.int64()), "words": pa.array([], pa.list_(pa.int64())), "word": pa.array([], pa.string()),
     "lang": pa.array([], pa.string()), "times": pa.array([], pa.int64()),
 })
 
@@ -186,7 +193,7 @@ def _rows(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, length: np.ndarr
     values = keys[np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1])].view(np.int64)
     missing = pa.nulls(len(start), pa.string())
     return pa.table({
-        "id": ids, "words": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)),
+        "id": ids.view(np.int64), "words": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)),
         "word": pa.array(word, pa.string()) if word is not None else missing, "lang": lang if lang is not None else missing,
         "times": pa.array(times, pa.int64()),
     })
@@ -201,6 +208,17 @@ def _add_up(tables: list[pa.Table]) -> pa.Table:
     return rows.take(pa.array(first)).set_column(rows.schema.get_field_index("times"), "times", pa.array(times))
 
 
+def _by_segment(rows: pa.Table, segments: int) -> pa.RecordBatch:
+    """One row for each segment of ids, with the columns of its ``rows`` as lists."""
+    segment = rows["id"].to_numpy() & (segments - 1)
+    order = np.argsort(segment, kind="stable")
+    found, starts = np.unique(segment[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    rows = rows.take(pa.array(order))
+    lists = [pa.ListArray.from_arrays(offsets, column.combine_chunks()) for column in rows.columns]
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *lists], ["segment", *rows.column_names])
+
+
 def frequent_phrases(
     docs: DataFrame, least: int = LEAST_COUNT, top: int = PHRASES_PER_LANGUAGE, longest: int = LONGEST, max_counters: int = COUNTERS
 ) -> DataFrame:
@@ -216,11 +234,10 @@ def frequent_phrases(
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).withColumn("lang_key", F.xxhash64("lang"))
     edges = store(_edges(docs, least, longest, max_counters), "word-runs")
-    totals = edges.where("size(words) = 0").groupBy("lang").agg(F.sum("times").alias("n"))
-    words = edges.where("size(words) = 1").groupBy("words", "lang", "word").agg(F.sum("times").alias("times"))
-    words = store(words.where(F.col("times") >= least), "frequent-words")
+    totals = edges.where("size(words) = 0").select("lang", F.col("times").alias("n"))
+    words = store(edges.where("size(words) = 1").where(F.col("times") >= least), "frequent-words")
 
-    runs = edges.where("size(words) > 1").groupBy("words").agg(F.sum("times").alias("times"))
+    runs = edges.where("size(words) > 1").select("words", "times")
     prefixes = F.transform(F.sequence(F.lit(2), F.size("words")), lambda k: F.slice("words", 1, k))
     flow = runs.select(F.explode(prefixes).alias("words"), "times").groupBy("words").agg(F.sum("times").alias("times"))
     phrases = store(flow.where(F.col("times") >= least), "frequent-runs")
