@@ -112,13 +112,24 @@ class ClusterTree:
         return int(np.quantile(places, CALIBRATED_RECALL, method="higher")) + 1 if places else 1
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, so that no product of tiny or huge components is lost."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Rounded once from a longer type, so that vectors in the same direction score the same."""
+    vectors, query = vectors.astype(np.longdouble), query.astype(np.longdouble)
+    lengths = np.sqrt((vectors * vectors).sum(axis=1) * (query * query).sum())
+    return ((vectors * query).sum(axis=1) / lengths).astype(np.float64)
+
+
 def _vectors(column: pa.Array) -> np.ndarray:
-    """Vectors by row, each scaled by a power of two, so that no product of tiny or huge components is lost."""
+    """Vectors by row, scaled."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     if not len(column):
         return values.reshape(0, 0)
-    values = values.reshape(len(column), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    return _scaled(values.reshape(len(column), -1))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5) -> DataFrame:
@@ -135,7 +146,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5)
     lengths = [len(r.embedding) for r in rows]
     length = max(set(lengths), key=lengths.count) if lengths else 0
     sample = np.array([r.embedding for r in rows if len(r.embedding) == length], np.float64)
-    tree = vectors.sparkSession.sparkContext.broadcast(ClusterTree(_unit(sample) if len(sample) else sample))
+    tree = vectors.sparkSession.sparkContext.broadcast(ClusterTree(_unit(_scaled(sample)) if len(sample) else sample))
     vectors, queries = (df.where(F.size("embedding") == length) for df in (vectors, queries))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,17 +186,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5)
             all_ids, query_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
             starts = np.searchsorted(left["leaf"].to_numpy(), np.arange(tree.value.leaves + 1))
             own, asked = _vectors(left["embedding"].combine_chunks()), _vectors(right["embedding"].combine_chunks())
-            all_norms, all_units = np.linalg.norm(own, axis=1), _unit(own)
+            all_units = _unit(own)
             for query_id, query, leaves in zip(query_ids, asked, right["leaves"].to_pylist(), strict=True):
                 rows = np.concatenate([np.arange(starts[leaf], starts[leaf + 1]) for leaf in leaves])
                 if not len(rows):
                     continue
-                ids, norms = all_ids[rows], all_norms[rows]
+                ids = all_ids[rows]
                 rough = all_units[rows] @ _unit(query)
                 rough[ids == query_id] = -2
                 least = np.partition(rough, -nearest)[-nearest] if len(rough) > nearest else -1.5
                 near = np.flatnonzero((rough >= least - 1e-9) & (rough > -1.5))
-                exact = (own[rows[near]] * query).sum(axis=1) / (norms[near] * np.linalg.norm(query))
+                exact = _cosines(own[rows[near]], query)
                 order = np.lexsort((ids[near], -exact))[:nearest]
                 found += [(query_id, ids[near[i]], exact[i]) for i in order]
         query, vec, score = zip(*found, strict=True) if found else ((), (), ())
