@@ -117,7 +117,7 @@ def parse_reading(text: str | Column, default: float = 0.0) -> Column:
     raw = _col(text)
     number = raw.try_cast("double")
     # Spark's cast also reads other spellings of these two, and hexadecimal numbers.
-    foreign = raw.rlike("(?i)[nx]") & ~raw.rlike(r"^\s*[+-]?(NaN|Infinity)\s*$")
+    foreign = raw.rlike("[nNxX]") & ~raw.rlike(r"^\s*[+-]?(NaN|Infinity)\s*$")
     return (
         F.when(raw.isNull(), F.lit(default))
         .when(number.isNull() | foreign, F.raise_error(F.concat(F.lit("reading is not a number: "), raw)))

@@ -24,7 +24,10 @@ import re
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,43 +55,34 @@ def duration_ms(duration: str | int | float) -> int:
     return int(float(m.group(1)) * _UNITS_MS[m.group(2).lower()])
 
 
-def _nan_aware_sums(pdf: pd.DataFrame, key: str, count: str | None, value: str, nan: str | None) -> pd.DataFrame:
-    """Group count and total, with a flag for totals that are NaN.
-
-    Arrow hands a NaN over as null, so a NaN total travels as the flag
-    ``nan`` with a zero total and is restored on the JVM side.
-    """
-    flags = pdf[value].isna() if nan is None else (pdf[nan] | pdf[value].isna())
-    g = pdf.assign(_nan=flags).groupby(key, dropna=False, sort=False)
-    if count is None:
-        out = g.agg(n=(value, "size"), total=(value, "sum"), nan=("_nan", "any"))
-    else:
-        out = g.agg(n=(count, "sum"), total=(value, "sum"), nan=("_nan", "any"))
-    out["nan"] = out["nan"] | out["total"].isna()
-    out.loc[out["nan"], "total"] = 0.0
-    return out.reset_index()
+def _sums(parts: list[pa.Table], key: str) -> pa.Table:
+    """Group count and total per key over partial rows; null is a key of its own."""
+    grouped = pa.concat_tables(parts).group_by(key, use_threads=False).aggregate([("n", "sum"), ("total", "sum")])
+    return grouped.select([key, "n_sum", "total_sum"]).rename_columns([key, "n", "total"])
 
 
 def _pre_aggregate(key: str, value: str, compact_rows: int = 200_000):
-    """Per task: one partial ``(n, total, nan)`` row per key over all its chunks.
+    """Per task: one partial ``(n, total)`` row per key over all its chunks. A null value counts as NaN.
 
-    Chunk partials are merged whenever they pile up past ``compact_rows``, so
-    memory follows the number of keys in the task, not the number of rows.
+    Rows are merged into the partials whenever they outnumber them (and
+    ``compact_rows``). So memory follows the number of keys in the task, and
+    time the number of rows, however many keys there are.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, held = [], 0
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            part = _nan_aware_sums(pdf, key, None, value, None)
-            parts.append(part)
-            held += len(part)
-            if held > compact_rows and len(parts) > 1:
-                parts = [_nan_aware_sums(pd.concat(parts, ignore_index=True), key, "n", "total", "nan")]
-                held = len(parts[0])
-        if parts:
-            yield _nan_aware_sums(pd.concat(parts, ignore_index=True), key, "n", "total", "nan")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged, parts, held = None, [], 0
+        for batch in batches:
+            ones = pa.array(np.ones(len(batch), "int64"))
+            total = pc.fill_null(batch.column(value).cast("float64"), math.nan)
+            parts.append(pa.table({key: batch.column(key), "n": ones, "total": total}))
+            held += len(batch)
+            if held > max(compact_rows, len(merged or ())):
+                merged = _sums([merged, *parts] if merged else parts, key)
+                parts, held = [], 0
+        if held:
+            merged = _sums([merged, *parts] if merged else parts, key)
+        if merged:
+            yield from merged.to_batches(max_chunksize=compact_rows)
 
     return run
 
@@ -101,9 +95,9 @@ def _fold(key: str, timeout: int):
         known = pickle.loads(state.get[0]) if state.exists else {}
         touched = set()
         for pdf in () if state.hasTimedOut else chunks:
-            for name, n, total, nan in zip(*(pdf[c].tolist() for c in (key, "n", "total", "nan"))):
+            for name, n, total in zip(*(pdf[c].tolist() for c in (key, "n", "total"))):
                 n0, total0, _ = known.get(name, (0, 0.0, None))
-                known[name] = n0 + n, total0 + (math.nan if nan else total), now + timeout
+                known[name] = n0 + n, total0 + total, now + timeout
                 touched.add(name)
         silent = [name for name, (_, _, until) in known.items() if until is not None and until < now]
         for name in silent:
@@ -113,7 +107,7 @@ def _fold(key: str, timeout: int):
         if ends:
             state.setTimeoutDuration(max(1, min(ends) - now))
         rows = [(name, *known[name][:2], status) for names, status in ((touched, "ON"), (silent, "OFF")) for name in names]
-        if rows:
+        if rows:  # pandas hands a NaN over as null, so a NaN total travels as a flag
             names, counts, totals, statuses = zip(*rows)
             nan = [math.isnan(total) for total in totals]
             totals = [0.0 if flag else total for flag, total in zip(nan, totals)]
@@ -141,8 +135,8 @@ def status_fold(
     """
     if timeout is None:
         return running_stats(readings, key, value).withColumn("status", F.lit("ON"))
-    partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInPandas(
-        _pre_aggregate(key, value), f"{key} binary, n bigint, total double, nan boolean"
+    partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInArrow(
+        _pre_aggregate(key, value), f"{key} binary, n bigint, total double"
     )
     folded = partial.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))).groupBy("_group").applyInPandasWithState(
         _fold(key, duration_ms(timeout)),
