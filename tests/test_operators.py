@@ -3,7 +3,7 @@
 import math
 import random
 
-import pyarrow as pa
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,15 +123,14 @@ def test_interval_join_rejects_a_bucket_narrower_than_the_interval(spark):
 def test_partial_sums_take_linear_time_however_many_keys(monkeypatch):
     merged, sums = [], status._sums
     monkeypatch.setattr(status, "_sums", lambda parts, key: merged.append(sum(map(len, parts))) or sums(parts, key))
-    chunks = [pa.record_batch({"k": pa.array([b"%d" % (i % 3000) for i in range(n, n + 10)]), "v": [0.5] * 10})
-              for n in range(0, 6000, 10)]
-    got = [row for batch in status._pre_aggregate("k", "v", compact_rows=100)(iter(chunks)) for row in batch.to_pylist()]
-    assert sorted(map(tuple, map(dict.values, got))) == sorted((b"%d" % k, 2, 1.0) for k in range(3000))
+    chunks = [pd.DataFrame({"k": [b"%d" % (i % 3000) for i in range(n, n + 10)], "v": 0.5}) for n in range(0, 6000, 10)]
+    got = [row for out in status._pre_aggregate("k", "v", compact_rows=100)(iter(chunks)) for row in out.itertuples(index=False)]
+    assert sorted((r.k, r.n, r.total, r.nan) for r in got) == sorted((b"%d" % k, 2, 1.0, False) for k in range(3000))
     assert sum(merged) < 4 * 6000
 
 
 def test_partial_sums_keep_null_keys_nan_and_infinity():
-    rows = {"k": pa.array([b"a", None, b"a", None, b"b", b"c"]), "v": [1.0, 2.0, math.nan, 3.0, None, math.inf]}
-    chunks = [pa.record_batch(rows), pa.record_batch(rows).slice(0, 0), pa.record_batch(rows)]
-    got = {r["k"]: (r["n"], str(r["total"])) for b in status._pre_aggregate("k", "v", 2)(iter(chunks)) for r in b.to_pylist()}
-    assert got == {b"a": (4, "nan"), None: (4, "10.0"), b"b": (2, "nan"), b"c": (2, "inf")}
+    rows = pd.DataFrame({"k": [b"a", None, b"a", None, b"b", b"c"], "v": [1.0, 2.0, math.nan, 3.0, None, math.inf]})
+    chunks = [rows[1:2], rows, rows[:0], rows]
+    got = {r.k: (r.n, r.total, r.nan) for out in status._pre_aggregate("k", "v", 2)(iter(chunks)) for r in out.itertuples()}
+    assert got == {b"a": (4, 0.0, True), None: (5, 12.0, False), b"b": (2, 0.0, True), b"c": (2, math.inf, False)}

@@ -27,7 +27,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,27 +61,33 @@ def _sums(parts: list[pa.Table], key: str) -> pa.Table:
 
 
 def _pre_aggregate(key: str, value: str, compact_rows: int = 200_000):
-    """Per task: one partial ``(n, total)`` row per key over all its chunks. A null value counts as NaN.
+    """Per task: one partial ``(n, total, nan)`` row per key over all its chunks. A null value counts as NaN.
 
     Rows are merged into the partials whenever they outnumber them (and
     ``compact_rows``). So memory follows the number of keys in the task, and
-    time the number of rows, however many keys there are.
+    time the number of rows, however many keys there are. pandas hands a NaN
+    over as null, so a NaN total travels as the flag ``nan`` with a zero total.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged, parts, held = None, [], 0
-        for batch in batches:
-            ones = pa.array(np.ones(len(batch), "int64"))
-            total = pc.fill_null(batch.column(value).cast("float64"), math.nan)
-            parts.append(pa.table({key: batch.column(key), "n": ones, "total": total}))
-            held += len(batch)
+        for pdf in chunks:
+            if not len(pdf):
+                continue
+            names = pa.array(pdf[key], from_pandas=True)
+            if pa.types.is_null(names.type):
+                names = names.cast(pa.binary())
+            total = pa.array(pdf[value].to_numpy("float64", na_value=math.nan))
+            parts.append(pa.table({key: names, "n": np.ones(len(pdf), "int64"), "total": total}))
+            held += len(pdf)
             if held > max(compact_rows, len(merged or ())):
                 merged = _sums([merged, *parts] if merged else parts, key)
                 parts, held = [], 0
         if held:
             merged = _sums([merged, *parts] if merged else parts, key)
         if merged:
-            yield from merged.to_batches(max_chunksize=compact_rows)
+            out = merged.to_pandas()
+            yield out.assign(nan=out["total"].isna(), total=out["total"].fillna(0.0))
 
     return run
 
@@ -95,9 +100,9 @@ def _fold(key: str, timeout: int):
         known = pickle.loads(state.get[0]) if state.exists else {}
         touched = set()
         for pdf in () if state.hasTimedOut else chunks:
-            for name, n, total in zip(*(pdf[c].tolist() for c in (key, "n", "total"))):
+            for name, n, total, nan in zip(*(pdf[c].tolist() for c in (key, "n", "total", "nan"))):
                 n0, total0, _ = known.get(name, (0, 0.0, None))
-                known[name] = n0 + n, total0 + total, now + timeout
+                known[name] = n0 + n, total0 + (math.nan if nan else total), now + timeout
                 touched.add(name)
         silent = [name for name, (_, _, until) in known.items() if until is not None and until < now]
         for name in silent:
@@ -107,7 +112,7 @@ def _fold(key: str, timeout: int):
         if ends:
             state.setTimeoutDuration(max(1, min(ends) - now))
         rows = [(name, *known[name][:2], status) for names, status in ((touched, "ON"), (silent, "OFF")) for name in names]
-        if rows:  # pandas hands a NaN over as null, so a NaN total travels as a flag
+        if rows:
             names, counts, totals, statuses = zip(*rows)
             nan = [math.isnan(total) for total in totals]
             totals = [0.0 if flag else total for flag, total in zip(nan, totals)]
@@ -135,8 +140,8 @@ def status_fold(
     """
     if timeout is None:
         return running_stats(readings, key, value).withColumn("status", F.lit("ON"))
-    partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInArrow(
-        _pre_aggregate(key, value), f"{key} binary, n bigint, total double"
+    partial = readings.select(F.col(key).cast("binary").alias(key), value).mapInPandas(
+        _pre_aggregate(key, value), f"{key} binary, n bigint, total double, nan boolean"
     )
     folded = partial.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))).groupBy("_group").applyInPandasWithState(
         _fold(key, duration_ms(timeout)),
