@@ -4,12 +4,14 @@ import time
 
 from tidewater.operators.aggregates import status_struct
 from tidewater.plans import device_status, interval_join, word_count
+from tidewater.sources.topics import ENVELOPE_SCHEMA, FileTopic
 from tidewater.streaming.runner import run_available, run_once
 from tidewater.streaming.sinks import to_table, upsert_into
 from tidewater.streaming.tables import BatchTable, KeyedTable
+from tidewater.workspace import run_folder
 
 from .conftest import as_multiset
-from .streams import ScriptedTopic
+from .streams import ScriptedTopic, at
 
 
 def test_running_count_upserts_changed_words(spark):
@@ -38,6 +40,20 @@ def test_running_count_upserts_changed_words(spark):
     assert len(second) == 6
 
 
+def test_a_topic_takes_each_record_once(spark):
+    topic = FileTopic(spark, f"{run_folder(spark, 'test-once')}/topic")
+
+    def add(*ids):
+        rows = [(None, b"v", "t", part, offset, at(offset), 0) for part, offset in ids]
+        topic.append_new(spark.createDataFrame(rows, ENVELOPE_SCHEMA))
+
+    add((0, 1), (0, 5), (0, 5), (1, 5))
+    add((0, 5), (0, 3), (0, 3), (1, 1), (0, 9))
+    add((0, 1), (0, 9))
+    got = sorted((r.partition, r.offset, bytes(r.value)) for r in topic.read().collect())
+    assert got == [(0, 1, b"v"), (0, 3, b"v"), (0, 5, b"v"), (0, 9, b"v"), (1, 1, b"v"), (1, 5, b"v")]
+
+
 def test_status_turns_off_after_silence_and_back_on(spark):
     meter = ScriptedTopic(spark, "test-meter")
     log = BatchTable(spark, f"{meter.run}/log", device_status.STATUS_SCHEMA)

@@ -7,9 +7,13 @@ total and mean with status ON; a device silent for 10 seconds of processing
 time is emitted once as OFF with unchanged totals; its next reading turns it
 ON again.
 
-Plan per micro-batch: scan -> de-duplication on the record id -> decode and
-parse (JVM) -> per-task partial (count, total) per device (Arrow) -> shuffle
-on the device -> keyed fold with timers (Arrow) -> update-mode sink.
+A topic that may repeat records takes two queries. The first copies each record
+once into a topic of its own (``distinct_writer``), so what was seen is kept on
+disk and not in state. The second keeps the status.
+
+Plan per micro-batch of the second: scan -> decode and parse (JVM) -> per-task
+partial (count, total) per device (Arrow) -> shuffle on the device -> keyed fold
+with timers (Arrow) -> update-mode sink.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from tidewater.plans.sql_text import READING_KWH, READINGS_CTE
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import FileTopic, distinct_records
 from tidewater.streaming.runner import run_available, run_once, run_past_timeout, tee
-from tidewater.streaming.sinks import print_written, publish_to, to_table, upsert_into
+from tidewater.streaming.sinks import append_new_to, print_written, publish_to, to_table, upsert_into
 from tidewater.streaming.tables import BatchTable, KeyedTable
 from tidewater.workspace import run_folder
 
@@ -125,6 +129,22 @@ def status_writer(records: DataFrame, sink, checkpoint: str, timeout: str | None
     )
 
 
+def distinct_writer(records: DataFrame, topic: FileTopic, checkpoint: str):
+    """Writer of the query that copies every record once into ``topic``, in however many batches its copies arrive."""
+    return (
+        records.writeStream.outputMode("append")
+        .foreachBatch(append_new_to(topic))
+        .option("checkpointLocation", checkpoint)
+    )
+
+
+def _distinct_stream(replay: Replay, run: str, **options) -> DataFrame:
+    """The replayed topic as a stream without copies, up to date with what was fed."""
+    topic = FileTopic(replay.spark, f"{run}/topics/distinct", name="meter_feed")
+    run_once(distinct_writer(replay.stream(**options), topic, f"{run}/distinct"))
+    return topic.read_stream()
+
+
 def _timeout_s(timeout: str) -> float:
     return duration_ms(timeout) / 1000.0
 
@@ -191,9 +211,12 @@ def device_status_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(spark, sf_dir, "meter_feed", run)
     first, rest = replay.by_position()
     replay.feed(first)
-    run_once(status_writer(replay.stream(), upsert_into(table), f"{run}/checkpoint"))
+    run_once(status_writer(_distinct_stream(replay, run), upsert_into(table), f"{run}/checkpoint", dedupe=False))
     replay.feed(rest)
-    run_past_timeout(status_writer(replay.stream(), upsert_into(table), f"{run}/checkpoint"), _timeout_s(TIMEOUT))
+    run_past_timeout(
+        status_writer(_distinct_stream(replay, run), upsert_into(table), f"{run}/checkpoint", dedupe=False),
+        _timeout_s(TIMEOUT),
+    )
     return _nested(table)
 
 
@@ -205,13 +228,14 @@ def _two_runs_across_silence(spark: SparkSession, sf_dir: str, label: str, sink_
     replay = Replay(spark, sf_dir, "meter_feed", run)
     early, late = replay.by_time(EVENING)
     replay.feed(early)
-    run_once(status_writer(replay.stream(), sink, f"{run}/checkpoint"))
+    run_once(status_writer(_distinct_stream(replay, run), sink, f"{run}/checkpoint", dedupe=False))
     first_done = time.time()
     replay.feed(late)
+    records = _distinct_stream(replay, run)
     wait = _timeout_s(TIMEOUT) + 1.0 - (time.time() - first_done)
     if wait > 0:
         time.sleep(wait)
-    run_once(status_writer(replay.stream(), sink, f"{run}/checkpoint"))
+    run_once(status_writer(records, sink, f"{run}/checkpoint", dedupe=False))
 
 
 def device_inactivity_timeout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -264,7 +288,9 @@ def device_status_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         publish_to(topic, key="key", value="value")(messages, batch_id)
 
-    run_past_timeout(status_writer(replay.stream(), publish, f"{run}/checkpoint"), _timeout_s(TIMEOUT))
+    run_past_timeout(
+        status_writer(_distinct_stream(replay, run), publish, f"{run}/checkpoint", dedupe=False), _timeout_s(TIMEOUT)
+    )
     return latest_status(topic.read())
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.workspace import create_new, list_names, make_dirs, touch
@@ -65,6 +65,9 @@ def distinct_records(
       known to arrive within that much record time of each other: entries
       then live for the horizon only, and records more than the horizon
       behind the newest one are dropped as late.
+
+    Where neither will do, ``FileTopic.append_new`` keeps one of each record on
+    disk instead of in state.
     """
     if columns is not None and not records.isStreaming:
         return records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID]).distinct()
@@ -120,6 +123,26 @@ class FileTopic:
         self._ensure()
         records.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(self.path)
 
+    def append_new(self, records: DataFrame) -> None:
+        """Mirror the envelope rows of records that the topic does not hold yet, each once.
+
+        So a batch that is delivered again, wholly or in part, adds only what is
+        missing. Copies agree in their record time: only stored records from the
+        time that ``records`` span are read. New and stored ids are sorted
+        together, on disk if memory is short. One writer at a time.
+        """
+        self._ensure()
+        time = F.col("timestamp")
+        first, last = records.agg(F.min(time), F.max(time)).first()
+        held = self._reader(records.sparkSession.read, True).parquet(self.path)
+        held = held.where(time.isNull() | time.between(F.lit(first), F.lit(last))).select(
+            *[(F.col(c) if c in RECORD_ID else F.lit(None)).alias(c) for c in ENVELOPE_COLUMNS], F.lit(0).alias("_new")
+        )
+        # The offset leads the sort, since it tells most records apart.
+        copies = Window.partitionBy("offset", "partition", "topic").orderBy("_new")
+        both = records.select(*ENVELOPE_COLUMNS, F.lit(1).alias("_new")).unionByName(held)
+        self.append_records(both.withColumn("_before", F.lag("_new").over(copies)).where("_before IS NULL AND _new = 1"))
+
     def publish(
         self,
         df: DataFrame,

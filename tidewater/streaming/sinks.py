@@ -81,6 +81,15 @@ def publish_to(topic, key: str | None, value: str) -> BatchFn:
     return run
 
 
+def append_new_to(topic) -> BatchFn:
+    """``foreachBatch`` function appending the records that a file topic does not hold yet."""
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        topic.append_new(df)
+
+    return run
+
+
 class JsonLinesRowWriter:
     """A row writer run on the executors: one JSON-lines file per partition and batch.
 
