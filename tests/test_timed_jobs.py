@@ -38,6 +38,7 @@ def test_every_device_ends_off_with_its_lifetime_totals(spark, data_root, job):
 
 @pytest.mark.parametrize("job,rows", [
     (device_status.device_status_changelog, [("a", 2, "OFF"), ("a", 2, "ON"), ("b", 1, "ON"), ("b", 2, "ON")]),
+    (device_status.device_power_status, [("a", 2, "OFF"), ("b", 2, "OFF")]),
 ])
 def test_status_jobs_keep_state_for_devices_only(spark, tmp_path, monkeypatch, job, rows):
     """Readings made up for the test, one of them stored twice."""

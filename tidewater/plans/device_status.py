@@ -196,8 +196,8 @@ def device_power_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = status_table(spark, f"{run}/status")
     replay = Replay(spark, sf_dir, "meter_feed", run, copy=False)
     run_past_timeout(
-        status_writer(replay.stream(fail_on_data_loss=False), tee(upsert_into(table), print_written(table, truncate=False)),
-                      f"{run}/checkpoint"),
+        status_writer(_distinct_stream(replay, run, fail_on_data_loss=False),
+                      tee(upsert_into(table), print_written(table, truncate=False)), f"{run}/checkpoint", dedupe=False),
         _timeout_s(TIMEOUT),
     )
     return _nested(table)
